@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens.functions import markup, urls
 from hirelens.operators import cleaning, links, pages, postings
@@ -28,6 +29,31 @@ class Crawl:
     def __post_init__(self):
         self._cache: dict[str, DataFrame] = {}
 
+    @classmethod
+    def over(
+        cls, spark: SparkSession, runs: DataFrame, searches: DataFrame, captures: DataFrame
+    ) -> "Crawl":
+        """A crawl over given tables, such as a subset of runs or a stream's micro-batch."""
+        crawl = cls(spark, "")
+        crawl._cache.update(runs=runs, searches=searches, captures=captures)
+        return crawl
+
+    def restricted(self, run_ids: DataFrame, lo: int | None = None, hi: int | None = None):
+        """The same crawl limited to the runs in ``run_ids`` (one column, run_id).
+
+        ``lo`` and ``hi`` bound those run ids; the range reaches the Parquet
+        scans, so row groups of other runs are skipped before the exact
+        semi-join. ``run_ids`` is broadcast: callers pass a bounded set.
+        """
+        keys = F.broadcast(run_ids.select("run_id").distinct())
+
+        def cut(df: DataFrame) -> DataFrame:
+            if lo is not None:
+                df = df.where(F.col("run_id").between(lo, hi))
+            return df.join(keys, "run_id", "left_semi")
+
+        return Crawl.over(self.spark, cut(self.runs), cut(self.searches), cut(self.captures))
+
     def _get(self, name, build):
         if name not in self._cache:
             self._cache[name] = build()
