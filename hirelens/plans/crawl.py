@@ -38,6 +38,21 @@ class Crawl:
         crawl._cache.update(runs=runs, searches=searches, captures=captures)
         return crawl
 
+    @classmethod
+    def from_pages(
+        cls,
+        spark: SparkSession,
+        searches: DataFrame,
+        search_pages: DataFrame,
+        detail_pages: DataFrame,
+    ) -> "Crawl":
+        """A crawl over already parsed usable pages, such as a store kept by a stream."""
+        crawl = cls(spark, "")
+        crawl._cache.update(
+            searches=searches, search_pages=search_pages, detail_pages=detail_pages
+        )
+        return crawl
+
     def restricted(self, run_ids: DataFrame, lo: int | None = None, hi: int | None = None):
         """The same crawl limited to the runs in ``run_ids`` (one column, run_id).
 
