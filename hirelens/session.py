@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+import tempfile
 import uuid
 
 from pyspark import cloudpickle
@@ -32,14 +33,22 @@ def ship_package() -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by the session's checkpoint directory."""
-    path = spark.sparkContext.getCheckpointDir()
+    """The cluster-wide folder named by the session's checkpoint directory.
+
+    Jobs keep their intermediate tables and checkpoints there, so it must be
+    reachable from every executor. Only a local-mode session without one gets
+    a fresh folder of its own; on a cluster the setting is required.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir or call SparkContext.setCheckpointDir"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no shared folder: set spark.checkpoint.dir to a folder all executors reach"
+            )
+        path = tempfile.mkdtemp(prefix="hirelens-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
