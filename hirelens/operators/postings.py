@@ -61,18 +61,19 @@ def posting_columns(assembled: DataFrame) -> DataFrame:
     return assembled.select(*schemas.POSTING_COLUMNS)
 
 
-# Issue labels and the condition raising each.
+# Issue labels and the column whose falsehood raises each.
 ISSUES = (
-    ("bad_job_id", F.col("job_id").isNull()),
-    ("missing_company", ~F.col("has_title")),
-    ("missing_job_title", ~F.col("has_h1")),
-    ("missing_description", ~F.col("has_description")),
+    ("bad_job_id", "has_job_id"),
+    ("missing_company", "has_title"),
+    ("missing_job_title", "has_h1"),
+    ("missing_description", "has_description"),
 )
 
 
 def extraction_issues(assembled: DataFrame) -> DataFrame:
     """One row per (posting, issue) for ids, titles, headings and descriptions not found."""
-    found = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in ISSUES]))
-    return assembled.select(
+    flags = assembled.withColumn("has_job_id", F.col("job_id").isNotNull())
+    found = F.array_compact(F.array(*[F.when(~F.col(c), F.lit(name)) for name, c in ISSUES]))
+    return flags.select(
         "run_id", "keyword", "idx", "link", F.explode(found).alias("issue")
     )

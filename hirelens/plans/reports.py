@@ -12,7 +12,10 @@ from hirelens.plans import stages
 from hirelens.plans.crawl import Crawl
 from hirelens.sources import tables
 
-ZERO = F.lit(0).cast("long")
+
+
+def _zero():
+    return F.lit(0).cast("long")
 
 
 def _with_run_start(built: DataFrame, runs: DataFrame) -> DataFrame:
@@ -82,9 +85,9 @@ def new_postings_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return crawl.runs.join(per_run, "run_id", "left").select(
         "run_id",
-        F.coalesce("n_job_ids", ZERO).alias("n_job_ids"),
-        F.coalesce("n_new", ZERO).alias("n_new"),
-        (F.coalesce("n_job_ids", ZERO) - F.coalesce("n_new", ZERO)).alias("n_returning"),
+        F.coalesce("n_job_ids", _zero()).alias("n_job_ids"),
+        F.coalesce("n_new", _zero()).alias("n_new"),
+        (F.coalesce("n_job_ids", _zero()) - F.coalesce("n_new", _zero())).alias("n_returning"),
     )
 
 
@@ -257,8 +260,8 @@ def date_logged_vs_run_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.join(built, "run_id", "left").select(
         "run_id",
         "run_date",
-        F.coalesce("n", ZERO).alias("n_postings"),
-        F.coalesce("n_other", ZERO).alias("n_other_day"),
+        F.coalesce("n", _zero()).alias("n_postings"),
+        F.coalesce("n_other", _zero()).alias("n_other_day"),
     )
 
 
@@ -336,7 +339,7 @@ def link_churn_between_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(kept, ["keyword", "run_id"], "left")
         .join(prev_n, ["prev_run_id", "keyword"], "left")
     )
-    n, k, p = (F.coalesce(c, ZERO) for c in ("n", "n_kept", "n_prev"))
+    n, k, p = (F.coalesce(c, _zero()) for c in ("n", "n_kept", "n_prev"))
     return out.select(
         "keyword",
         "run_id",
