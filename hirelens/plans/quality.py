@@ -191,3 +191,48 @@ def run_health(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.coalesce("n_detail_unresolved", zero).alias("n_detail_unresolved"),
         )
     )
+
+
+# Reference SQL (DuckDB, tables as views) stating what the capture checks return.
+RUN_SCHEDULE_GAPS_SQL = """
+SELECT run_id, started_at,
+       lag(run_id) OVER w AS prev_run_id,
+       (epoch_us(started_at) - epoch_us(lag(started_at) OVER w)) / 1e6 AS gap_s,
+       ended_at IS NULL AS stopped
+FROM runs
+WINDOW w AS (ORDER BY started_at, run_id)
+"""
+
+PAGE_SIZE_STATS_SQL = """
+SELECT CAST(timezone('UTC', captured_at) AS DATE) AS day, kind,
+       count(*) AS n_pages, sum(strlen(html)) AS total_bytes, max(strlen(html)) AS max_bytes,
+       count(*) FILTER (WHERE html = '') AS n_empty
+FROM (SELECT DISTINCT * FROM captures)
+GROUP BY ALL
+"""
+
+CAPTURE_DUPLICATES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM captures),
+keys AS (SELECT run_id, url, attempt, count(*) AS n FROM d GROUP BY ALL)
+SELECT r.run_id, r.n_rows, x.n_distinct, r.n_rows - x.n_distinct AS n_repeated,
+       k.n_keys, k.n_conflicting
+FROM (SELECT run_id, count(*) AS n_rows FROM captures GROUP BY run_id) r
+JOIN (SELECT run_id, count(*) AS n_distinct FROM d GROUP BY run_id) x USING (run_id)
+JOIN (SELECT run_id, count(*) AS n_keys, count(*) FILTER (WHERE n > 1) AS n_conflicting
+      FROM keys GROUP BY run_id) k USING (run_id)
+"""
+
+LATE_CAPTURES_SQL = """
+WITH c AS (SELECT DISTINCT run_id, url, attempt, captured_at FROM captures)
+SELECT c.run_id, c.url, c.attempt, c.captured_at,
+       CASE WHEN r.run_id IS NULL THEN 'unknown_run'
+            WHEN c.captured_at < r.started_at THEN 'before_start'
+            ELSE 'after_end' END AS reason,
+       CASE WHEN r.run_id IS NULL THEN NULL
+            WHEN c.captured_at < r.started_at
+              THEN (epoch_us(r.started_at) - epoch_us(c.captured_at)) // 1000000
+            ELSE (epoch_us(c.captured_at) - epoch_us(r.ended_at)) // 1000000 END AS seconds_off
+FROM c LEFT JOIN runs r USING (run_id)
+WHERE r.run_id IS NULL OR c.captured_at < r.started_at
+   OR (r.ended_at IS NOT NULL AND c.captured_at > r.ended_at)
+"""

@@ -349,3 +349,16 @@ def link_churn_between_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
         (n - k).alias("n_new"),
         (p - k).alias("n_gone"),
     )
+
+
+# Reference SQL (DuckDB, tables as views) stating what search_config_conflicts returns.
+SEARCH_CONFIG_CONFLICTS_SQL = """
+SELECT run_id,
+       'https://jobs.example.com/jobs/search/?distance=25&keywords='
+         || replace(lower(keyword), ' ', '%20') || '&location=Anywhere&start=0' AS search_url,
+       count(*) AS n_rows, count(DISTINCT keyword) AS n_keywords,
+       list_sort(list_distinct(list(keyword))) AS keywords
+FROM searches
+GROUP BY ALL
+HAVING count(*) > 1
+"""

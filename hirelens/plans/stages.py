@@ -240,3 +240,13 @@ def link_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("has_page", F.lit(False)).alias("has_page"),
         *[F.coalesce(c, zero).alias(c) for c in counts],
     )
+
+
+# Reference SQL (DuckDB, tables as views) stating what search_keys returns.
+SEARCH_KEYS_SQL = """
+SELECT DISTINCT run_id, keyword, scroll_steps,
+       replace(lower(keyword), ' ', '-') AS slug,
+       'https://jobs.example.com/jobs/search/?distance=25&keywords='
+         || replace(lower(keyword), ' ', '%20') || '&location=Anywhere&start=0' AS search_url
+FROM searches
+"""
