@@ -5,6 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.session import shared_dir
+
+
+def _materialised(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared folder.
+
+    Range partitioning samples its input before shuffling it, and the offsets
+    below read it a second time; a checkpoint computes an expensive input
+    (such as parsed pages) once and cuts its lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
 
 def rank_small_scopes(df: DataFrame, scope: list[str], order: list[Column], name: str = "rank"):
     """1-based position within each scope; each scope is sorted inside one task.
@@ -24,6 +37,7 @@ def rank_large_scopes(df: DataFrame, scope: list[str], order: list[Column], name
     rows in earlier partitions of the same scope. That table has at most
     partitions + scopes rows, so it is broadcast.
     """
+    df = _materialised(df)
     scope_cols = [F.col(c) for c in scope]
     ranged = df.repartitionByRange(*scope_cols, *order).withColumn(
         "_part", F.spark_partition_id()
@@ -57,6 +71,7 @@ def previous_in_order(
     earlier partition of its scope from a broadcast table with at most
     partitions + scopes rows.
     """
+    df = _materialised(df)
     order_cols = [F.col(c) for c in order]
     ranged = df.repartitionByRange(*[F.col(c) for c in scope], *order_cols).withColumn(
         "_part", F.spark_partition_id()
