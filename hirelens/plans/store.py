@@ -7,6 +7,8 @@ shared checkpoint folder, and returns what it stored, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,11 +29,21 @@ class StopRequested(RuntimeError):
 
 
 def _stage(df: DataFrame, path: str) -> DataFrame:
-    """Writes ``df`` to ``path`` and reads it back, cutting the lineage there."""
-    df.write.mode("overwrite").parquet(path)
+    """Writes ``df`` to a new folder at ``path`` and reads it back, cutting the lineage there."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _replace_dates(df: DataFrame, path: str) -> None:
+    """Writes ``df`` partitioned by run_date, replacing only the dates it holds."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_date")
+        .parquet(path)
+    )
+
+
 # -- scheduled run ---------------------------------------------------------------
 def export_winners(crawl: Crawl) -> DataFrame:
     """Per (run_date, keyword), the run whose batch the export holds.
@@ -85,14 +97,20 @@ def scheduled_run(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     export is returned.
     """
     out = (out_dir or new_work_dir(spark, "scheduled_run")).rstrip("/")
+    staged = f"{out}/staged/{uuid.uuid4().hex}"
     crawl = Crawl(spark, tables_dir)
-    assembled = _stage(crawl.assembled, f"{out}/staged/assembled")
+    assembled = _stage(crawl.assembled, f"{staged}/assembled")
     built = P.posting_columns(assembled)
-    winners = _stage(export_winners(crawl), f"{out}/staged/winners")
+    winners = _stage(export_winners(crawl), f"{staged}/winners")
 
     sinks.export_json(export_batches(built, winners), f"{out}/export")
-    stages.summarise_runs(crawl.runs, built).write.mode("overwrite").parquet(f"{out}/summary")
-    P.extraction_issues(assembled).write.mode("overwrite").parquet(f"{out}/issues")
+    run_dates = crawl.runs.select(
+        "run_id", times.utc_date(F.col("started_at")).alias("run_date")
+    )
+    summary = stages.summarise_runs(crawl.runs, built).join(run_dates, "run_id", "left")
+    _replace_dates(summary, f"{out}/summary")
+    issues = P.extraction_issues(assembled).join(run_dates, "run_id", "left")
+    _replace_dates(issues, f"{out}/issues")
 
     written = export_batches(built, winners).where(F.col("idx").isNotNull())
     exported = sinks.read_export(spark, f"{out}/export")
@@ -206,8 +224,8 @@ def merge_into_master(store: sinks.VersionedTables, sightings: DataFrame, run_id
     Returns the committed version.
     """
     version = store.current()
-    master = store.read("master", MASTER_SCHEMA, version)
-    ledger = store.read("ledger", LEDGER_SCHEMA, version)
+    master = store.read("master", MASTER_SCHEMA)
+    ledger = store.read("ledger", LEDGER_SCHEMA)
     fresh_runs = run_ids.select("run_id").distinct().join(ledger, "run_id", "left_anti")
     fresh = (
         sightings.where(F.col("job_id").isNotNull())
@@ -237,7 +255,7 @@ def upsert_posting_master(
     crawl = Crawl(spark, tables_dir)
     sightings = _stage(
         crawl.postings.join(crawl.runs.select("run_id", "started_at"), "run_id", "left"),
-        f"{root}/staged/sightings",
+        f"{root}/staged/{uuid.uuid4().hex}",
     )
     store = sinks.VersionedTables(spark, f"{root}/master")
     runs = crawl.searches.select("run_id").distinct()

@@ -78,4 +78,4 @@ def explode_records(validated: DataFrame) -> DataFrame:
 def quarantine_invalid(validated: DataFrame, path: str) -> None:
     """Writes the files that are not valid JSON objects, as they were stored, to ``path``."""
     bad = validated.where(F.col("status") == "invalid").select("path", "body")
-    bad.write.mode("overwrite").parquet(path)
+    bad.write.mode("append").parquet(path)

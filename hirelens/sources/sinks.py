@@ -13,6 +13,8 @@ leaves the last committed version in place.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,7 +72,11 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
 
 
 class VersionedTables:
-    """Named tables under one folder, replaced together by committing a new version."""
+    """Named tables under one folder, replaced together by committing a new version.
+
+    Each version is written to a folder of its own, never written twice; the
+    commit log maps version numbers to folders.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -80,26 +86,30 @@ class VersionedTables:
     def _log(self) -> str:
         return f"{self.root}/_commits"
 
-    def current(self) -> int:
-        """The last committed version, 0 when nothing is committed yet."""
+    def _committed(self):
         try:
-            log = self.spark.read.parquet(self._log)
+            log = self.spark.read.schema("version long, folder string").parquet(self._log)
         except AnalysisException:
-            return 0
-        top = log.agg(F.max("version")).first()[0]
-        return int(top or 0)
-
-    def read(self, name: str, schema: T.StructType, version: int | None = None) -> DataFrame:
-        """Table ``name`` as of ``version`` (default: the current one); empty before any."""
-        version = self.current() if version is None else version
-        if version == 0:
+            return None
+        return log.orderBy(F.col("version").desc()).first()
+
+    def current(self) -> int:
+        """The last committed version, 0 when nothing is committed yet."""
+        top = self._committed()
+        return 0 if top is None else int(top["version"])
+
+    def read(self, name: str, schema: T.StructType) -> DataFrame:
+        """Table ``name`` of the current version; empty before the first commit."""
+        top = self._committed()
+        if top is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/v{version}/{name}")
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{top['folder']}/{name}")
 
     def write(self, version: int, tables: dict[str, DataFrame]) -> None:
-        """Writes the tables of a new version, then commits it."""
+        """Writes the tables of a new version to a fresh folder, then commits it."""
+        folder = f"v{version}-{uuid.uuid4().hex}"
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{self.root}/v{version}/{name}")
-        self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(
-            self._log
-        )
+            df.write.mode("errorifexists").parquet(f"{self.root}/{folder}/{name}")
+        self.spark.createDataFrame([(version, folder)], "version long, folder string").write.mode(
+            "append"
+        ).parquet(self._log)

@@ -21,7 +21,7 @@ def test_scheduled_export_reads_back_and_keeps_one_batch_per_day(spark, tiny, wo
         "n > 1"
     ).count() == 0
     assert spark.read.parquet(f"{workdir}/summary").count() > 0
-    assert spark.read.parquet(f"{workdir}/issues").columns == ["run_id", "keyword", "idx", "link", "issue"]
+    assert spark.read.parquet(f"{workdir}/issues").columns == ["run_id", "keyword", "idx", "link", "issue", "run_date"]
 
 
 def test_rerun_replaces_only_its_partitions_and_clears_empty_batches(spark, workdir):
