@@ -35,9 +35,13 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
 
 
 def _replace_dates(df: DataFrame, path: str) -> None:
-    """Writes ``df`` partitioned by run_date, replacing only the dates it holds."""
+    """Writes ``df`` partitioned by run_date, replacing only the dates it holds.
+
+    Rows of one date go to one task first, so each date gets one file.
+    """
     (
-        df.write.mode("overwrite")
+        df.repartition("run_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date")
         .parquet(path)
