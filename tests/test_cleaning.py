@@ -1,4 +1,4 @@
-"""Cleaning of built postings: empty rows, reposts, order, and the tallies."""
+"""Cleaning of built postings: empty rows, reposts, order, and the tallies (postings made up for the tests)."""
 
 import random
 

@@ -1,4 +1,4 @@
-"""Column expressions for links, ids, titles, criteria and descriptions."""
+"""Column expressions for links, ids, titles, criteria and descriptions (inputs made up for the tests)."""
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T

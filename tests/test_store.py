@@ -26,6 +26,7 @@ def test_scheduled_export_reads_back_and_keeps_one_batch_per_day(spark, tiny, wo
 
 def test_rerun_replaces_only_its_partitions_and_clears_empty_batches(spark, workdir):
     path = f"{workdir}/export"
+    # Export rows made up for the test.
     batch = spark.createDataFrame(
         [("2024-09-01", "a", 0, 1, "1000000001"), ("2024-09-01", "b", 0, 1, "1000000002"),
          ("2024-09-02", "a", 0, 2, "1000000003")],
