@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions import markup, urls
 from hirelens.operators import cleaning, links, pages, postings
+from hirelens.session import shared_dir
 from hirelens.sources import tables
 
 
@@ -16,8 +17,11 @@ from hirelens.sources import tables
 class Crawl:
     """Lazily built stages of one crawl over a folder of stored tables.
 
-    Each stage is a DataFrame; nothing runs until an action. The stages share
-    one parse of each page kind when used in one plan.
+    Each stage is a DataFrame; nothing runs until an action. With
+    ``materialise``, the usable parsed pages of each kind are checkpointed to
+    the shared folder when first used, so a job that reads them in several
+    branches (which prune different columns, so Spark cannot share the work)
+    parses every page once.
     """
 
     spark: SparkSession
@@ -25,6 +29,7 @@ class Crawl:
     template: str = urls.SEARCH_URL_TEMPLATE
     criteria_class: str = markup.CRITERIA_CLASS
     description_class: str = markup.DESCRIPTION_CLASS
+    materialise: bool = False
 
     def __post_init__(self):
         self._cache: dict[str, DataFrame] = {}
@@ -91,12 +96,20 @@ class Crawl:
         """Distinct (run_id, keyword) with slug and search URL."""
         return self._get("keyed", lambda: links.searched(self.searches, self.template))
 
+    def _kept(self, df: DataFrame) -> DataFrame:
+        if not self.materialise:
+            return df
+        shared_dir(self.spark)
+        return df.checkpoint()
+
     @property
     def search_pages(self) -> DataFrame:
         """Usable parsed search pages, one per (run_id, url)."""
         return self._get(
             "search_pages",
-            lambda: pages.first_usable_capture(pages.parse_pages(self.captures, "search")),
+            lambda: self._kept(
+                pages.first_usable_capture(pages.parse_pages(self.captures, "search"))
+            ),
         )
 
     @property
@@ -104,9 +117,11 @@ class Crawl:
         """Usable parsed detail pages, one per (run_id, url)."""
         return self._get(
             "detail_pages",
-            lambda: pages.first_usable_capture(
-                pages.parse_pages(
-                    self.captures, "detail", self.criteria_class, self.description_class
+            lambda: self._kept(
+                pages.first_usable_capture(
+                    pages.parse_pages(
+                        self.captures, "detail", self.criteria_class, self.description_class
+                    )
                 )
             ),
         )

@@ -156,7 +156,7 @@ def run_schedule_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: finished or not, duration, failed searches, postings, unresolved links."""
-    crawl = Crawl(spark, tables_dir)
+    crawl = Crawl(spark, tables_dir, materialise=True)
     keyed = crawl.keyed_searches
     with_page = keyed.join(
         crawl.search_pages.select("run_id", F.col("url").alias("search_url"), F.lit(1).alias("_ok")),

@@ -10,6 +10,7 @@ from hirelens.functions import times, urls
 from hirelens.operators import cleaning, ranking
 from hirelens.plans import stages
 from hirelens.plans.crawl import Crawl
+from hirelens.session import shared_dir
 from hirelens.sources import tables
 
 
@@ -70,10 +71,11 @@ def posting_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_postings_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: distinct posting ids, those never built by an earlier run, and returning ones."""
     crawl = Crawl(spark, tables_dir)
+    shared_dir(spark)
     sightings = _with_run_start(
         crawl.postings.where(F.col("job_id").isNotNull()).select("run_id", "job_id").distinct(),
         crawl.runs,
-    )
+    ).checkpoint()
     first = sightings.groupBy("job_id").agg(
         F.min(F.struct("started_at", "run_id"))["run_id"].alias("first_run")
     )
@@ -217,7 +219,13 @@ def description_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_companies_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month: companies advertising and those advertising for the first time."""
-    built = Crawl(spark, tables_dir).postings.where(F.col("company").isNotNull())
+    shared_dir(spark)
+    built = (
+        Crawl(spark, tables_dir)
+        .postings.where(F.col("company").isNotNull())
+        .select("company", "date_logged")
+        .checkpoint()
+    )
     month = F.date_format("date_logged", "yyyy-MM")
     monthly = built.select("company", month.alias("month")).distinct()
     first = built.groupBy("company").agg(
@@ -316,7 +324,7 @@ def keyword_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_churn_between_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per keyword: links kept, new and gone between consecutive runs that searched it."""
-    crawl = Crawl(spark, tables_dir)
+    crawl = Crawl(spark, tables_dir, materialise=True)
     searched = crawl.keyed_searches.select("run_id", "keyword").join(
         crawl.runs.select("run_id", "started_at"), "run_id", "inner"
     )

@@ -119,7 +119,7 @@ def count_unique_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unresolved_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searches and discovered links without a usable stored page."""
-    crawl = Crawl(spark, tables_dir)
+    crawl = Crawl(spark, tables_dir, materialise=True)
     searches = postings.unresolved_urls(
         crawl.keyed_searches, crawl.search_pages, "search_url"
     ).select(
@@ -207,7 +207,7 @@ def summarise_runs(runs: DataFrame, built: DataFrame) -> DataFrame:
 
 def link_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per search: counts at each stage from page anchors to clean postings."""
-    crawl = Crawl(spark, tables_dir)
+    crawl = Crawl(spark, tables_dir, materialise=True)
     anchors = _keyword_anchors(crawl)
     href, slug = F.col("href"), F.col("slug")
     with_slug = href.contains(slug)

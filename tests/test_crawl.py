@@ -111,3 +111,17 @@ def test_counts_agree(spark, case):
     assert all(summary[r] == per_run.get(r, 0) for r in summary)
     for r in stages.cleaning_stats(spark, tables_dir).collect():
         assert r.n_input == r.n_empty + r.n_duplicates + r.n_output
+
+
+def test_funnel_narrows_and_health_agrees(spark, case):
+    tables_dir, (links, postings) = case
+    for r in stages.link_funnel(spark, tables_dir).collect():
+        counts = [r.n_anchors, r.n_keyword_anchors, r.n_kept_anchors, r.n_links, r.n_postings, r.n_clean]
+        assert counts == sorted(counts, reverse=True)
+        assert r.has_page or counts == [0] * 6
+    from hirelens.plans import quality
+
+    summary = {r.run_id: r.jobs_retrieved for r in stages.run_summary(spark, tables_dir).collect()}
+    for r in quality.run_health(spark, tables_dir).collect():
+        assert r.n_postings == summary[r.run_id]
+        assert r.n_failed_searches <= r.n_searches
