@@ -125,3 +125,16 @@ def test_funnel_narrows_and_health_agrees(spark, case):
     for r in quality.run_health(spark, tables_dir).collect():
         assert r.n_postings == summary[r.run_id]
         assert r.n_failed_searches <= r.n_searches
+
+
+def test_results_ignore_partitioning(spark, tiny):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    results = []
+    try:
+        for n in ("3", "13"):
+            spark.conf.set(key, n)
+            results.append(sorted(map(tuple, crawl.clean_postings_report(spark, tiny).collect()), key=repr))
+    finally:
+        spark.conf.set(key, before)
+    assert results[0] == results[1]
