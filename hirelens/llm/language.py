@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hirelens.llm.labelled import fit_margin, held_out, profiles, training_profiles, training_texts
 from hirelens.session import ship_package
 
-SAMPLE = 1000
+SAMPLE = 600
 UNKNOWN = "und"
 # Languages by family, as ISO 639-1 codes; any other language is a family of its own.
 FAMILIES = {

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hirelens.llm.labelled import held_out, profiles, training_profiles, training_texts
 from hirelens.session import ship_package
 
-SAMPLE = 2000
+SAMPLE = 1000
 DIRECTIONS = 64
 NEIGHBOURS = 15
 
