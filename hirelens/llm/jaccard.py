@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelens.llm.graph import components, kept, runs_of
@@ -22,7 +22,9 @@ from hirelens.llm.words import WordHasher, mix, shingles
 from hirelens.session import ship_package
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
-BLOCK = 1000
+# Members that one task may hold, with each set counted as SET_COST more.
+BLOCK = 8_000_000
+SET_COST = 200
 
 
 def ngram_set(hasher: WordHasher, text: bytes, n: int) -> np.ndarray:
@@ -167,9 +169,21 @@ def linked_sets(blocks: DataFrame, percent: int) -> DataFrame:
 
             group = dict(zip(nodes, known))
             tree, links = PrefixTree(percent), []
-            for i in sorted(range(len(nodes)), key=lambda i: (len(sets[i]), nodes[i])):
+            order = sorted(range(len(nodes)), key=lambda i: (len(sets[i]), nodes[i]))
+            sizes = np.array([len(sets[i]) for i in order])
+            # Members by range of hashes: two sets share no more than the lesser count of each range.
+            width = 6 + int(np.median(sizes) // 64).bit_length()
+            spread = np.stack(
+                [np.bincount((sets[i] >> np.uint64(64 - width)).view(np.int64), minlength=1 << width) for i in order]
+            ).astype(np.uint16)
+            for at, i in enumerate(order):
                 mine = nodes[i]
-                for other in tree.similar(sets[i], lambda o: top(group[o]) == top(group[mine])):
+                most = np.minimum(spread[:at], spread[at]).sum(axis=1, dtype=np.int64)
+                close = np.flatnonzero(most * (100 + percent) >= percent * (sizes[:at] + sizes[at]))
+                own = top(group[mine])
+                close = {nodes[order[j]] for j in close.tolist() if top(group[nodes[order[j]]]) != own}
+                skip = lambda o: o not in close or top(group[o]) == top(group[mine])
+                for other in tree.similar(sets[i], skip) if close else ():
                     a, b = top(group[other]), top(group[mine])
                     if a != b:
                         head[max(a, b)] = min(a, b)
@@ -226,25 +240,29 @@ def similar_texts(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFr
             # Texts of one batch that share a slice are linked here, and only one of them goes on.
             slice_, node = np.concatenate(keys).view(np.int64), np.repeat(np.array(nodes, np.int64), counts)
             order = np.lexsort((node, slice_))
-            slice_, node = slice_[order], node[order]
-            new = np.append(True, slice_[1:] != slice_[:-1])
-            head = node[np.flatnonzero(new)][np.cumsum(new) - 1]
-            more = ~new & (node != head)
-            pairs = np.unique(np.stack([node[more], head[more]]), axis=1)
+            new = np.append(True, np.diff(slice_[order]) != 0)
+            head = node[order[new]][np.cumsum(new) - 1]
+            more = ~new & (node[order] != head)
+            a, b = node[order[more]], head[more]
+            by_pair = np.lexsort((b, a))
+            a, b = a[by_pair], b[by_pair]
+            once = np.append(True, (np.diff(a) != 0) | (np.diff(b) != 0))[: len(a)]
+            # In the order of the texts, rows of one text stay together and compress well.
+            on = np.sort(order[new])
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.concatenate([slice_[new], pairs[0]])),
-                    pa.array(np.concatenate([node[new], pairs[0]])),
-                    pa.array(np.concatenate([node[new], pairs[1]])),
+                    pa.array(np.concatenate([slice_[on], a[once]])),
+                    pa.array(np.concatenate([node[on], a[once]])),
+                    pa.concat_arrays([pa.nulls(len(on), pa.int64()), pa.array(b[once])]),
                 ],
                 ["slice", "node", "head"],
             )
 
     measured = kept(texts.mapInArrow(measure, "doc_id long, node long, n_shingles long, names array<long>"))
     shared = texts.where("text is not null").mapInArrow(cut, "slice long, node long, head long")
-    by_slice = F.first("head").over(_slices_in_order())
+    order = Window.partitionBy("slice").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
     candidates = shared.select(
-        F.col("node").alias("a"), F.when(F.col("node") == F.col("head"), by_slice).otherwise(F.col("head")).alias("b")
+        F.col("node").alias("a"), F.coalesce(F.col("head"), F.first("node").over(order)).alias("b")
     )
     blocks = components(candidates)
 
@@ -287,14 +305,8 @@ def similar_texts(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFr
     )
 
 
-def _slices_in_order():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("slice").orderBy("head").rowsBetween(Window.unboundedPreceding, 0)
-
-
 def link_blocks(sets: DataFrame, percent: int, most: int = BLOCK) -> DataFrame:
-    """Links between similar sets of each block, with no task holding more than about 2 * ``most`` sets.
+    """Links between similar sets of each block, with no task holding more than about 2 * ``most`` members.
 
     A larger block is first dealt into parts. If the links within its parts,
     and then between one set of each component found, do not connect all of
@@ -303,7 +315,7 @@ def link_blocks(sets: DataFrame, percent: int, most: int = BLOCK) -> DataFrame:
     sets = kept(sets)
     members = sets.select("node", "members")
     sets = sets.select("node", F.explode("blocks").alias("block"), "members")
-    sizes = sets.groupBy("block").agg(F.count(F.lit(1)).alias("size"))
+    sizes = sets.groupBy("block").agg(F.sum(F.size("members") + SET_COST).alias("size"))
     parts = F.ceil(F.col("size") / most)
     large = kept(sizes.where(F.col("size") > most).select("block", parts.alias("parts")))
     if large.isEmpty():
@@ -331,7 +343,7 @@ def link_blocks(sets: DataFrame, percent: int, most: int = BLOCK) -> DataFrame:
             )
         else:
             heads = left.where("node = known")
-            count = heads.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / most).alias("n"))
+            count = heads.groupBy("block").agg(F.ceil(F.count(F.lit(1)) * 5 * SET_COST / most).alias("n"))
             groups = heads.join(count, "block").select(
                 F.xxhash64("block", F.pmod(F.xxhash64("node", F.lit(7)), "n")).alias("block"), "node", "known"
             )
