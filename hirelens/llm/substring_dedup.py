@@ -114,7 +114,7 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     Units that repeat are joined into runs, and only runs of ``min_words``
     words or more are cut, so short common phrases and notices stay. Null and
     empty texts come back unchanged; rows that share a ``doc_id`` count as one
-    document; other columns pass through.
+    document; other columns pass through, but for one named ``removed``.
     """
     first = F.min(F.struct("doc_id", "lo")).alias("first")
     repeated = (
@@ -129,13 +129,16 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         .join(repeated, "digest")
         .where("struct(doc_id, lo) > first")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("lo", "hi", "start", "stop")).alias("_units"))
-        .withColumnRenamed("doc_id", "_doc")
+        .agg(F.collect_list(F.struct("lo", "hi", "start", "stop")).alias("units"))
+    )
+    # Packed in one column, the documents may have columns of any name.
+    packed = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
+    joined = packed.join(places, F.col("row.doc_id") == F.col("doc_id"), "left")
+    done = joined.select("row", _cut(min_words)(F.col("row.text"), F.col("units")).alias("cut"))
+    same = [c for c in documents.columns if c != "removed"]
+    return done.select(
+        *[F.col("cut.text" if c == "text" else f"row.`{c}`").alias(c) for c in same], F.col("cut.removed")
     )
-    joined = documents.join(places, F.col("doc_id") == F.col("_doc"), "left")
-    cut = joined.withColumn("_cut", _cut(min_words)(F.col("text"), F.col("_units")))
-    rest = [F.col("_cut.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns]
-    return cut.select(*rest, F.col("_cut.removed").alias("removed"))
 
 
 def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
