@@ -38,19 +38,6 @@ def _walker(detail: bool, criteria_class: str, description_class: str):
     return walk
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spreads rows over all cores when the scan yields fewer splits than cores.
-
-    Parsing costs far more per byte than reading, so a table stored as a few
-    large row groups would otherwise be parsed by a few tasks. Large inputs
-    already have more splits than cores and are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def parse_pages(
     captures: DataFrame,
     kind: str,
@@ -67,7 +54,7 @@ def parse_pages(
     detail = kind == "detail"
     schema = schemas.DETAIL_PAGE if detail else schemas.SEARCH_PAGE
     selected = captures.where(F.col("kind") == F.lit(kind)).select(*_META, "html")
-    return spread_for_parsing(selected).mapInPandas(
+    return selected.mapInPandas(
         _walker(detail, criteria_class, description_class), schema
     )
 
@@ -85,7 +72,7 @@ def parse_titles(captures: DataFrame) -> DataFrame:
             yield pd.DataFrame(out)
 
     schema = T.StructType(schemas.SEARCH_PAGE.fields[: len(_META) + 1])
-    return spread_for_parsing(captures.select(*_META, "html")).mapInPandas(walk, schema)
+    return captures.select(*_META, "html").mapInPandas(walk, schema)
 
 
 def flag_auth_walls(pages: DataFrame, titles=FF.WALL_TITLES) -> DataFrame:

@@ -35,15 +35,18 @@ def rank_large_scopes(df: DataFrame, scope: list[str], order: list[Column], name
     (scope, order) so that no task holds more than its share; each task numbers
     its rows, and a table with one row per (partition, scope) adds the count of
     rows in earlier partitions of the same scope. That table has at most
-    partitions + scopes rows, so it is broadcast.
+    partitions + scopes rows.
     """
     df = _materialised(df)
     scope_cols = [F.col(c) for c in scope]
     ranged = df.repartitionByRange(*scope_cols, *order).withColumn(
         "_part", F.spark_partition_id()
     )
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part", *scope).orderBy(*order))
+    # Both uses below must see the same partition numbers, so they are fixed here.
+    local = _materialised(
+        ranged.withColumn(
+            "_local", F.row_number().over(Window.partitionBy("_part", *scope).orderBy(*order))
+        )
     )
     counts = local.groupBy("_part", *scope).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*scope).orderBy("_part").rowsBetween(
@@ -53,7 +56,7 @@ def rank_large_scopes(df: DataFrame, scope: list[str], order: list[Column], name
         "_part", *scope, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
     return (
-        local.join(F.broadcast(offsets), ["_part", *scope], "inner")
+        local.join(offsets, ["_part", *scope], "inner")
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
         .drop("_part", "_local", "_offset")
     )
@@ -68,7 +71,7 @@ def previous_in_order(
     with :func:`rank_large_scopes`, rows are range-partitioned so that one
     scope may span many tasks: each task takes the previous row locally, and
     the first row of each (partition, scope) takes the last row of the nearest
-    earlier partition of its scope from a broadcast table with at most
+    earlier partition of its scope from a table with at most
     partitions + scopes rows.
     """
     df = _materialised(df)
@@ -78,15 +81,15 @@ def previous_in_order(
     )
     w = Window.partitionBy("_part", *scope).orderBy(*order_cols)
     carried = F.struct(*[F.col(c).alias(c) for c in cols])
-    local = ranged.withColumn("_pos", F.row_number().over(w)).withColumn(
-        "_prev", F.lag(carried).over(w)
+    local = _materialised(
+        ranged.withColumn("_pos", F.row_number().over(w)).withColumn("_prev", F.lag(carried).over(w))
     )
     lasts = local.groupBy("_part", *scope).agg(F.max_by(carried, F.col("_pos")).alias("_last"))
     earlier = Window.partitionBy(*scope).orderBy("_part")
     handoff = lasts.select(
         "_part", *scope, F.lag("_last").over(earlier).alias("_handoff")
     )
-    joined = local.join(F.broadcast(handoff), ["_part", *scope], "left")
+    joined = local.join(handoff, ["_part", *scope], "left")
     prev = F.when(F.col("_pos") == 1, F.col("_handoff")).otherwise(F.col("_prev"))
     return joined.select(
         *df.columns, *[prev[c].alias(prefix + c) for c in cols]

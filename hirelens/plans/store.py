@@ -333,7 +333,9 @@ class ResumableBuild:
 
     def _open_chunks(self) -> list:
         """(gen, chunk, lo, hi) of planned chunks not yet complete; one row per chunk."""
-        open_runs = self.plan().join(self.ledger(), ["run_id", "gen", "chunk"], "left_anti")
+        missing = self.plan().join(self.ledger(), ["run_id", "gen", "chunk"], "left_anti")
+        # A stop can leave part of a chunk's ledger, but the chunk is rebuilt as a whole.
+        open_runs = self.plan().join(missing.select("gen", "chunk"), ["gen", "chunk"], "left_semi")
         bounds = open_runs.groupBy("gen", "chunk").agg(
             F.min("run_id").alias("lo"), F.max("run_id").alias("hi")
         )
