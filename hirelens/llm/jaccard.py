@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -118,9 +120,9 @@ class PrefixTree:
                 return
             branch = below
 
-    def similar(self, members: np.ndarray, same) -> list[int]:
-        """Stored sets similar to ``members``, without those that ``same`` says are connected already."""
-        found, size, own = [], len(members), set(members.tolist())
+    def similar(self, members: np.ndarray, same) -> Iterator[int]:
+        """Stored sets similar to ``members``, one by one, without those that ``same`` rules out by then."""
+        size, own = len(members), set(members.tolist())
         stack = [(self.root, 0, 0)] if self.root else []
         while stack:
             (run, after, here, least, most, first), overlap, depth = stack.pop()
@@ -140,10 +142,9 @@ class PrefixTree:
                 depth += len(run)
             for node, other in here:
                 if overlap >= self.needed(size, other) and not same(node):
-                    found.append(node)
+                    yield node
             if after and overlap + min(left, most - depth) >= self.needed(size, max(least, depth)):
                 stack.extend((b, overlap, depth) for b in after.values())
-        return found
 
 
 def linked_sets(blocks: DataFrame, percent: int) -> DataFrame:
@@ -188,6 +189,9 @@ def linked_sets(blocks: DataFrame, percent: int) -> DataFrame:
                     if a != b:
                         head[max(a, b)] = min(a, b)
                         links.append((other, mine))
+                    close = {o for o in close if top(group[o]) != top(group[mine])}
+                    if not close:
+                        break
                 tree.add(sets[i], mine)
             if links:
                 yield pa.RecordBatch.from_arrays(
