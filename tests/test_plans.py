@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from hirelens.operators import ranking
 from hirelens.plans import crawl, quality, reports, stages
 
 
@@ -35,11 +36,15 @@ def test_multi_branch_jobs_read_parsed_pages_once(spark, tiny, query):
     assert "CartesianProduct" not in plan
 
 
-def test_global_ranking_gathers_only_per_partition_counts(spark, tiny):
+def test_global_ranking_gathers_only_per_partition_counts(spark, tiny, monkeypatch):
     """Ranking the whole crawl moves rows by range; only a table of one row per
-    partition is gathered into one task, to turn counts into offsets."""
+    partition is gathered into one task, to turn counts into offsets. The range
+    shuffle runs in the checkpoint of the numbered rows, so its plan is read there."""
+    stored, keep = [], ranking._materialised
+    monkeypatch.setattr(ranking, "_materialised", lambda df: stored.append(planned(df)) or keep(df))
     lines = executed_plan(reports.global_dedup_report(spark, tiny)).splitlines()
     gathered = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
     assert gathered
     assert all("keys=[_part" in lines[i + 1] for i in gathered)
-    assert any("rangepartitioning" in line for line in lines)
+    assert any("rangepartitioning" in plan for plan in stored)
+    assert not any("SinglePartition" in plan for plan in stored)
