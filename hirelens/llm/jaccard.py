@@ -2,8 +2,9 @@
 
 1. Each text becomes a sorted set of n-gram hashes; equal sets are one node.
 2. Two sets that overlap enough differ in few members. The hash range is cut
-   into more slices than that, so at least one slice of theirs is identical.
-   Texts that share a slice form blocks; no similar pair spans two blocks.
+   into half as many slices again, so several slices of theirs are identical,
+   and one of those is left when each set gives up its commonest slices. Texts
+   that share a slice left form blocks; no similar pair spans two blocks.
 3. Within a block, the sets are stored in a prefix tree in hash order. Each set
    walks the tree once, sharing the overlap counted so far between all sets
    below a branch, and leaves a branch when the members left cannot reach the
@@ -52,25 +53,30 @@ def in_band(key: int, band: int) -> int:
     return int(mix(np.array([key], np.int64).view(np.uint64) + np.uint64(band)).view(np.int64)[0])
 
 
-def slices(members: np.ndarray, percent: int, bands: list[int]) -> list[tuple[int, np.ndarray]]:
-    """Keys of the slices of a set, for partners in its own size band and in the next."""
+def slices(members: np.ndarray, percent: int, bands: list[int]) -> list[tuple[int, np.ndarray, int]]:
+    """Slices of a set for partners in its own size band and in the next: band, keys, and how many to give up.
+
+    Of ``differ + 1 + spare`` slices, similar sets share more than ``spare``. So
+    they still share one if each gives up its ``spare`` commonest, as long as all
+    sets rank slices alike. Empty slices rank as the commonest.
+    """
     out = []
     own = int(np.searchsorted(bands, len(members)))
     for band in (own, own + 1):
         differ = 2 * (100 - percent) * bands[band] // (100 + percent)
         if not differ:
             continue
-        count = differ + 1 + differ // 32
+        spare = 1 + differ // 2
+        count = differ + 1 + spare
         place = ((members >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
         first = np.flatnonzero(np.diff(place, prepend=np.uint64(count)))
         salt = np.uint64(band) << np.uint64(40)
-        sums = np.add.reduceat(mix(members), first)
-        keys = [mix(sums + mix(place[first] + salt))]
-        # So many slices may be equal only because both are empty that those count too.
-        if count - len(first) >= count - differ:
-            empty = np.setdiff1d(np.arange(count, dtype=np.uint64), place[first])
-            keys.append(mix(mix(empty + salt)))
-        out.append((band, np.concatenate(keys)))
+        keys = mix(np.add.reduceat(mix(members), first) + mix(place[first] + salt))
+        empty = count - len(first)
+        if empty > spare:
+            gaps = np.setdiff1d(np.arange(count, dtype=np.uint64), place[first])
+            keys = np.concatenate([keys, np.sort(mix(mix(gaps + salt)))[spare:]])
+        out.append((band, keys, max(0, spare - empty)))
     return out
 
 
@@ -161,17 +167,10 @@ def linked_sets(blocks: DataFrame, percent: int) -> DataFrame:
             nodes = table["node"].to_pylist()
             known = table["known"].to_pylist()
             sets = [np.array(s.values.to_numpy(), np.int64).view(np.uint64) for s in table["members"]]
-            head: dict[int, int] = {}
-
-            def top(x):
-                while (up := head.get(x, x)) != x:
-                    head[x] = x = head.get(up, up)
-                return x
-
-            group = dict(zip(nodes, known))
             tree, links = PrefixTree(percent), []
             order = sorted(range(len(nodes)), key=lambda i: (len(sets[i]), nodes[i]))
             sizes = np.array([len(sets[i]) for i in order])
+            group = np.unique([known[i] for i in order], return_inverse=True)[1]
             # Members by range of hashes: two sets share no more than the lesser count of each range.
             width = 6 + int(np.median(sizes) // 64).bit_length()
             spread = np.stack(
@@ -180,17 +179,14 @@ def linked_sets(blocks: DataFrame, percent: int) -> DataFrame:
             for at, i in enumerate(order):
                 mine = nodes[i]
                 most = np.minimum(spread[:at], spread[at]).sum(axis=1, dtype=np.int64)
-                close = np.flatnonzero(most * (100 + percent) >= percent * (sizes[:at] + sizes[at]))
-                own = top(group[mine])
-                close = {nodes[order[j]] for j in close.tolist() if top(group[nodes[order[j]]]) != own}
-                skip = lambda o: o not in close or top(group[o]) == top(group[mine])
-                for other in tree.similar(sets[i], skip) if close else ():
-                    a, b = top(group[other]), top(group[mine])
-                    if a != b:
-                        head[max(a, b)] = min(a, b)
-                        links.append((other, mine))
-                    close = {o for o in close if top(group[o]) != top(group[mine])}
-                    if not close:
+                enough = most * (100 + percent) >= percent * (sizes[:at] + sizes[at])
+                close = np.flatnonzero(enough & (group[:at] != group[at]))
+                place = {nodes[order[j]]: j for j in close.tolist()}
+                skip = lambda o: o not in place or group[place[o]] == group[at]
+                for other in tree.similar(sets[i], skip) if place else ():
+                    group[group == group[place[other]]] = group[at]
+                    links.append((other, mine))
+                    if (group[close] == group[at]).all():
                         break
                 tree.add(sets[i], mine)
             if links:
@@ -231,43 +227,33 @@ def similar_texts(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFr
     def cut(batches):
         hasher = WordHasher(WHITE_SPACE)
         for batch in batches:
-            keys, nodes, counts = [], [], []
+            found = {}
             for text in batch.column("text").cast(pa.binary()):
                 members = ngram_set(hasher, text.as_py(), n)
                 key = set_key(members)
-                for band, found in slices(members, percent, bands) if len(members) else ():
-                    keys.append(found)
-                    nodes.append(in_band(key, band))
-                    counts.append(len(found))
-            if not counts:
-                continue
-            # Texts of one batch that share a slice are linked here, and only one of them goes on.
-            slice_, node = np.concatenate(keys).view(np.int64), np.repeat(np.array(nodes, np.int64), counts)
-            order = np.lexsort((node, slice_))
-            new = np.append(True, np.diff(slice_[order]) != 0)
-            head = node[order[new]][np.cumsum(new) - 1]
-            more = ~new & (node[order] != head)
-            a, b = node[order[more]], head[more]
-            by_pair = np.lexsort((b, a))
-            a, b = a[by_pair], b[by_pair]
-            once = np.append(True, (np.diff(a) != 0) | (np.diff(b) != 0))[: len(a)]
-            # In the order of the texts, rows of one text stay together and compress well.
-            on = np.sort(order[new])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate([slice_[on], a[once]])),
-                    pa.array(np.concatenate([node[on], a[once]])),
-                    pa.concat_arrays([pa.nulls(len(on), pa.int64()), pa.array(b[once])]),
-                ],
-                ["slice", "node", "head"],
-            )
+                if len(members) and key not in found:
+                    found[key] = slices(members, percent, bands)
+            rows = [(in_band(key, band), keys, spare) for key, own in found.items() for band, keys, spare in own]
+            if rows:
+                nodes, keys, spare = zip(*rows)
+                counts = list(map(len, keys))
+                columns = np.concatenate(keys).view(np.int64), np.repeat(nodes, counts), np.repeat(spare, counts)
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["slice", "node", "spare"])
 
     measured = kept(texts.mapInArrow(measure, "doc_id long, node long, n_shingles long, names array<long>"))
-    shared = texts.where("text is not null").mapInArrow(cut, "slice long, node long, head long")
-    order = Window.partitionBy("slice").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
-    candidates = shared.select(
-        F.col("node").alias("a"), F.coalesce(F.col("head"), F.first("node").over(order)).alias("b")
+    cuts = texts.where("text is not null").mapInArrow(cut, "slice long, node long, spare long")
+    alike, commonest = Window.partitionBy("slice"), Window.partitionBy("node").orderBy(F.desc("n"), "slice")
+    # A slice that only one set has ranks behind all that it shares, so it can go first.
+    shared = kept(
+        cuts.select("*", F.count("node").over(alike).alias("n"), F.min("node").over(alike).alias("lo"), F.max("node").over(alike).alias("hi"))
+        .where("lo < hi")
+        .withColumn("place", F.dense_rank().over(commonest))
+        .where("place > spare")
+        .select("slice", "node")
+        .distinct()
     )
+    heads = shared.groupBy("slice").agg(F.min("node").alias("b"))
+    candidates = shared.join(heads, "slice").select(F.col("node").alias("a"), "b")
     blocks = components(candidates)
 
     one_each = measured.groupBy("node").agg(F.min("doc_id").alias("_doc"), F.first("names").alias("names"))
