@@ -88,7 +88,8 @@ def near_duplicates(
     sized = groups.join(
         groups.groupBy("component").agg(F.count(F.lit(1)).alias("n_variants")), "component"
     ).where("n_variants > 1")
-    first_sig = sized.join(docs, sized.component == docs.doc).select(
+    # One row per group: the member that names it.
+    first_sig = sized.where("node = component").join(docs, sized.node == docs.doc).select(
         "component", F.col("sig").alias("first_sig")
     )
     scored = (

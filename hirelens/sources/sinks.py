@@ -59,8 +59,12 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def fingerprint(df: DataFrame) -> DataFrame:
-    """Row count and an order-free checksum of all rows, as one row."""
-    digest = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    """Row count and an order-free checksum of all rows, as one row.
+
+    The hash skips nulls, so each column also counts with whether it is null.
+    """
+    cells = [x for c in df.columns for x in (F.col(c), F.col(c).isNull())]
+    digest = F.xxhash64(*cells).cast("decimal(38,0)")
     return df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(digest), F.lit(0)).alias("digest"))
 
 

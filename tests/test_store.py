@@ -85,3 +85,10 @@ def test_resumable_build_survives_stops_at_every_step(spark, tiny, workdir):
     assert rows(got) == expected
     # A rerun on the same input changes nothing.
     assert rows(store.resume_after_stop(spark, tiny, root, runs_per_chunk=10)) == expected
+
+
+def test_a_value_moved_to_a_null_column_is_noticed(spark):
+    schema = "a string, b string"
+    rows_of = lambda *r: spark.createDataFrame(list(r), schema)
+    assert sinks.same_rows(rows_of(("x", None), ("y", "z")), rows_of(("y", "z"), ("x", None)))
+    assert not sinks.same_rows(rows_of(("x", None)), rows_of((None, "x")))
