@@ -28,7 +28,7 @@ def smallest_capacity(ends: DataFrame, total: int, largest: int, shards: int) ->
         cuts = {c: [0] for c in sizes}
         for _ in range(shards):
             reach = {c: at[-1] + c for c, at in cuts.items()}
-            near = ends.where(F.col("end").between(min(reach.values()) - largest, max(reach.values())))
+            near = ends.where(F.col("end").between(min(total, *reach.values()) - largest, max(reach.values())))
             found = near.agg(*[F.max(F.when(F.col("end") <= r, F.col("end"))) for r in reach.values()]).first()
             for c, end in zip(sizes, found):
                 cuts[c].append(max(end or 0, cuts[c][-1]))
@@ -48,10 +48,11 @@ def shard_by_size(documents: DataFrame, shards: int) -> DataFrame:
 
     A document's size is the UTF-8 length of its text plus one; a null text
     counts as empty. Documents with equal texts form a group that stays whole.
-    Groups are ordered by text hash and cut where the smallest possible largest
-    shard allows; an empty table gives no rows, and a group larger than a fair
-    share sets the capacity. Returns ``doc_id``, ``size``, ``text_crc32``,
-    ``shard`` and ``slot`` (0, 1, ... within the shard).
+    A group larger than a fair share of what is left has one of the last shards
+    to itself. The others are ordered by text hash and cut where the smallest
+    possible largest shard allows. An empty table gives no rows. Returns
+    ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot`` (0, 1, ...
+    within the shard).
     """
     text = F.coalesce("text", F.lit(""))
     sized = documents.select(
@@ -84,11 +85,26 @@ def shard_by_size(documents: DataFrame, shards: int) -> DataFrame:
             (F.col("at").bitwiseAND((1 << 33) - 1) + F.col("rows_before")).alias("rank"),
         )
     )
-    groups = kept(running.groupBy(*_GROUP).agg(F.max("end").alias("end"), F.sum("size").alias("bytes")))
-    total, largest = groups.agg(F.max("end"), F.max("bytes")).first()
-    cuts = smallest_capacity(groups.select("end"), total, largest, shards) if total else []
-    shard = sum((F.when(F.col("end") > c, 1).otherwise(0) for c in cuts[:-1]), F.lit(0))
-    sharded = running.withColumn("shard", shard.cast("int"))
+    groups = kept(
+        running.groupBy(*_GROUP).agg(F.max("end").alias("end"), F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n"))
+    )
+    left = groups.agg(F.sum("bytes")).first()[0] or 0
+    largest, alone = groups.orderBy(F.desc("bytes"), "end").select("end", "bytes", "n").take(shards), []
+    while largest and len(alone) < shards - 1 and largest[0]["bytes"] * (shards - len(alone)) > left:
+        alone.append(largest.pop(0))
+        left -= alone[-1]["bytes"]
+
+    def closed_up(column: str, size: str):
+        """``column``, a running total, without the groups that stand alone."""
+        return sum((F.when(F.col("end") > g["end"], -g[size]).otherwise(0) for g in alone), F.col(column))
+
+    own = F.lit(None).cast("int")
+    for i, g in enumerate(alone, shards - len(alone)):
+        own = F.when(F.col("end").between(g["end"] - g["bytes"] + 1, g["end"]), i).otherwise(own)
+    ends = groups.where(own.isNull()).select(closed_up("end", "bytes").alias("end"))
+    cuts = smallest_capacity(kept(ends), left, largest[0]["bytes"], shards - len(alone)) if left else []
+    shard = sum((F.when(closed_up("end", "bytes") > c, 1).otherwise(0) for c in cuts[:-1]), F.lit(0))
+    sharded = running.withColumn("shard", F.coalesce(own, shard).cast("int")).withColumn("rank", closed_up("rank", "n"))
     first = sharded.groupBy("shard").agg(F.min("rank").alias("first"))
     return sharded.join(first, "shard").select(
         "doc_id", "size", "text_crc32", "shard", (F.col("rank") - F.col("first")).alias("slot")

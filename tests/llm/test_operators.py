@@ -112,6 +112,17 @@ def test_shards_are_even_and_keep_equal_texts(spark):
         assert slots == list(range(len(slots)))
 
 
+def test_a_text_with_very_many_copies_leaves_no_shard_empty(spark):
+    texts = ["same text"] * 900 + ["other text"] * 500 + [" ".join(words(s, 3)) for s in range(800)]
+    for n in (8, 16):
+        rows = shard_by_size(table(spark, texts), n).collect()
+        shards = [[r for r in rows if r["shard"] == s] for s in range(n)]
+        sizes = sorted(sum(r["size"] for r in shard) for shard in shards)
+        assert sizes[-2:] == [11 * 500, 10 * 900]
+        assert sizes[0] > 0 and sizes[-3] == 21 * -(-800 // (n - 2))
+        assert all(sorted(r["slot"] for r in shard) == list(range(len(shard))) for shard in shards)
+
+
 def test_vector_links_match_brute_force(spark):
     draw = np.random.default_rng(0)
     centres = draw.standard_normal((30, 16))
