@@ -1,82 +1,30 @@
-"""MinHash signatures of texts, for finding near-duplicate descriptions.
-
-Signatures are computed per Arrow batch in Python with numpy: each word
-shingle is hashed once with xxHash64, and ``k`` hash functions
-``(a * h + b) mod p`` derive from it. Banding and comparing signatures are
-column expressions evaluated in the JVM.
-"""
+"""Word shingles of texts, for comparing near-duplicate descriptions."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-
-# A Mersenne prime larger than any 32-bit hash, and the seed of the
-# hash-function coefficients, so that signatures are stable across runs.
-_PRIME = (1 << 61) - 1
-_SEED = 20240901
-
-
-def _coefficients(k: int) -> tuple[np.ndarray, np.ndarray]:
-    rng = np.random.default_rng(_SEED)
-    a = rng.integers(1, 1 << 31, size=k, dtype=np.uint64)
-    b = rng.integers(0, 1 << 31, size=k, dtype=np.uint64)
-    return a, b
-
-
-def text_shingles(text: str, n: int) -> set[str]:
-    """Distinct runs of ``n`` consecutive lowercase words; a shorter text is one shingle."""
-    import regex
 
-    words = [w for w in regex.split(r"[^\p{L}\p{Nd}]+", text.lower()) if w]
-    if len(words) <= n:
-        return {" ".join(words)}
-    return {" ".join(words[i : i + n]) for i in range(len(words) - n + 1)}
+from hirelens.llm.jaccard import WHITE_SPACE, ngram_set
+from hirelens.llm.words import WordHasher
+from hirelens.session import ship_package
 
 
-def signature(text: str, k: int, n: int) -> list[int]:
-    """MinHash signature of a text's word shingles, ``k`` values below 2**61."""
-    import xxhash
+def plain_words(text: Column) -> Column:
+    """A text's lowercase words, runs of letters and digits, with one space between them."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{Nd}]+", " "))
 
-    a, b = _coefficients(k)
-    hashes = np.fromiter(
-        (xxhash.xxh32_intdigest(s.encode("utf-8")) for s in text_shingles(text, n)),
-        dtype=np.uint64,
-    )
-    # a, b and h are below 2**32, so a * h + b fits in 64 bits before the modulus.
-    values = (np.outer(hashes, a) + b) % np.uint64(_PRIME)
-    return values.min(axis=0).astype(np.int64).tolist()
-
-
-def minhash(text: Column, k: int = 64, shingle_words: int = 3) -> Column:
-    """Column of MinHash signatures (array of ``k`` longs) of a text column."""
-    from hirelens.session import ship_package
 
+def jaccard(a: Column, b: Column, n: int) -> Column:
+    """Share of the distinct runs of ``n`` words of two texts that both hold."""
     ship_package()
 
-    @pandas_udf("array<long>")
-    def sign(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: None if t is None else signature(t, k, shingle_words))
-
-    return sign(text)
-
-
-def band_keys(signature: Column, bands: int, rows: int) -> Column:
-    """One (band, key) per band of ``rows`` signature values; equal keys share that band."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.struct(
-            b.alias("band"),
-            F.xxhash64(F.slice(signature, b * F.lit(rows) + F.lit(1), F.lit(rows))).alias("key"),
-        ),
-    )
-
+    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
+        hasher, out = WordHasher(WHITE_SPACE), []
+        for texts in zip(left, right):
+            one, other = (set(ngram_set(hasher, t.as_py().encode(), n).tolist()) for t in texts)
+            out.append(len(one & other) / max(1, len(one | other)))
+        return pa.array(out, pa.float64())
 
-def signature_similarity(a: Column, b: Column) -> Column:
-    """Share of positions where two signatures agree: an estimate of Jaccard similarity."""
-    agree = F.zip_with(a, b, lambda x, y: F.when(x == y, F.lit(1)).otherwise(F.lit(0)))
-    total = F.aggregate(agree, F.lit(0), lambda acc, v: acc + v)
-    return total / F.size(a)
+    return F.arrow_udf(compare, "double")(a, b)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from hirelens import schemas
 from hirelens.functions import shingles
+from hirelens.llm.graph import kept
+from hirelens.llm.jaccard import similar_texts
 from hirelens.operators import cleaning
 from hirelens.operators.components import connected_components
 from hirelens.plans.crawl import Crawl
@@ -39,72 +41,40 @@ def repost_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cluster_reposts(Crawl(spark, tables_dir).postings)
 
 
-def near_duplicates(
-    built: DataFrame,
-    threshold: float = 0.8,
-    k: int = 64,
-    bands: int = 16,
-    shingle_words: int = 3,
-) -> DataFrame:
+def near_duplicates(built: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """Groups of distinct descriptions whose word-shingle sets nearly match.
 
-    Each distinct description gets a MinHash signature of ``k`` values cut into
-    ``bands``. Descriptions sharing a band key join a star around the
-    smallest description hash in that band, linked only when their signatures
-    agree on at least ``threshold`` of positions, so no band emits all pairs.
-    Linked descriptions form groups by connected components; groups with one
-    distinct description (exact copies only) are left out.
+    Two descriptions link when they share at least ``percent`` of the distinct
+    runs of ``shingle_words`` words that either holds, counted exactly; case and
+    punctuation do not matter. Linked descriptions form groups, transitively;
+    groups with one distinct description (exact copies only) are left out.
 
     Returns one row per (job_id, company, description) in a group, with the
     group id (its smallest job id), the number of distinct descriptions in the
-    group and the estimated similarity to the group's first description.
+    group and the similarity to the group's first description.
     """
     rows = built.where(F.col("descriptions").isNotNull()).select(
         "job_id", "company", "descriptions", F.sha2("descriptions", 256).alias("doc")
     )
-    docs = (
+    # Stored, so that the ids stay the same wherever they are read.
+    docs = kept(
         rows.groupBy("doc")
-        .agg(F.first("descriptions").alias("text"))
-        .select(
-            "doc",
-            shingles.minhash(F.col("text"), k, shingle_words).alias("sig"),
-        )
-        .checkpoint()
+        .agg(shingles.plain_words(F.first("descriptions")).alias("text"))
+        .withColumn("doc_id", F.monotonically_increasing_id())
     )
-    per_band = docs.select(
-        "doc", "sig", F.explode(shingles.band_keys(F.col("sig"), bands, k // bands)).alias("b")
-    ).select("doc", "sig", "b.band", "b.key")
-    centers = per_band.groupBy("band", "key").agg(
-        F.min(F.struct("doc", "sig")).alias("center"), F.count(F.lit(1)).alias("n")
-    ).where("n > 1")
-    linked = (
-        per_band.join(centers, ["band", "key"])
-        .where(F.col("doc") != F.col("center.doc"))
-        .where(shingles.signature_similarity(F.col("sig"), F.col("center.sig")) >= threshold)
-        .select("doc", F.col("center.doc").alias("group"))
-    )
-    members = linked.unionByName(linked.select(F.col("group").alias("doc"), "group"))
-    groups = connected_components(members.select(F.col("doc").alias("node"), "group"))
-    sized = groups.join(
-        groups.groupBy("component").agg(F.count(F.lit(1)).alias("n_variants")), "component"
+    linked = similar_texts(docs, shingle_words, percent).join(docs, "doc_id")
+    groups = linked.groupBy(F.col("component_id").alias("component")).agg(
+        F.min(F.struct("doc", "text")).alias("first"), F.count(F.lit(1)).alias("n_variants")
     ).where("n_variants > 1")
-    # One row per group: the member that names it.
-    first_sig = sized.where("node = component").join(docs, sized.node == docs.doc).select(
-        "component", F.col("sig").alias("first_sig")
+    scored = linked.join(groups, F.col("component_id") == F.col("component")).select(
+        "doc",
+        "component",
+        "n_variants",
+        shingles.jaccard(F.col("text"), F.col("first.text"), shingle_words).alias("similarity"),
     )
-    scored = (
-        sized.join(docs, sized.node == docs.doc)
-        .join(first_sig, "component")
-        .select(
-            F.col("node").alias("doc"),
-            "component",
-            "n_variants",
-            shingles.signature_similarity(F.col("sig"), F.col("first_sig")).alias("similarity"),
-        )
+    found = kept(
+        rows.join(scored, "doc").select("component", "job_id", "company", "doc", "n_variants", "similarity").distinct()
     )
-    found = rows.join(scored, "doc").select(
-        "component", "job_id", "company", "doc", "n_variants", "similarity"
-    ).distinct()
     names = found.groupBy("component").agg(F.min("job_id").alias("group_id"))
     return found.join(names, "component").select(
         "group_id",
@@ -112,7 +82,7 @@ def near_duplicates(
         "company",
         F.col("doc").alias("description_sha256"),
         F.col("n_variants").cast("long"),
-        F.col("similarity").cast("double"),
+        "similarity",
     )
 
 

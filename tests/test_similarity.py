@@ -74,3 +74,17 @@ def test_near_duplicates_group_edited_descriptions(spark):
     assert {r.job_id for r in got} == {"1000000001", "1000000002", "1000000004"}
     assert {r.group_id for r in got} == {"1000000001"}
     assert all(r.n_variants == 2 and r.similarity >= 0.8 for r in got)
+
+
+def test_near_duplicates_are_told_apart_at_the_threshold(spark):
+    # Made-up descriptions of 200 five-word runs; 178 of 222 shared is just over 80 %, 177 of 223 just under.
+    rows = []
+    for i in range(24):
+        text, changed = [f"w{i}x{j}" for j in range(204)], 22 + i % 2
+        edited = text[:-changed] + [f"new{i}x{j}" for j in range(changed)]
+        rows += [(f"{i:02d}a", "Acme", " ".join(text)), (f"{i:02d}b", "Acme", ", ".join(edited).upper())]
+    df = spark.createDataFrame(rows, "job_id string, company string, descriptions string")
+    got = {r.job_id: (r.group_id, round(r.similarity, 6)) for r in similarity.near_duplicates(df).collect()}
+    assert set(got) == {f"{i:02d}{c}" for i in range(0, 24, 2) for c in "ab"}
+    assert all(got[f"{i:02d}{c}"][0] == f"{i:02d}a" for i in range(0, 24, 2) for c in "ab")
+    assert {s for _, s in got.values()} == {1.0, round(178 / 222, 6)}
