@@ -73,6 +73,16 @@ def test_repeated_passage_goes_from_later_texts_only(spark):
     assert gone in passage and len(gone.split()) >= 25
 
 
+def test_repeated_passages_are_cut_whole(spark):
+    texts, want = [], []
+    for i in range(300):
+        passage, around = " ".join(words(5 * i, 51)), [" ".join(words(5 * i + k, 30)) for k in range(1, 5)]
+        texts += [f"{around[0]} {passage} {around[1]}", f"{around[2]} {passage} {around[3]}"]
+        want += [texts[-2], f"{around[2]}  {around[3]}"]
+    got = [r["text"] for r in remove_repeats(table(spark, texts)).orderBy("doc_id").collect()]
+    assert sum(a != b for a, b in zip(got, want)) == 0
+
+
 def test_similar_texts_match_brute_force(spark):
     draw, texts = random.Random(2), list(ODD)
     for s in range(12):
