@@ -3,7 +3,8 @@
 In each pass a vector's key is a string of bits, each telling on which side of
 a random plane it lies. In key order near-equal vectors tend to be neighbours,
 so each is compared with a fixed number of those that follow, and pairs whose
-cosine is high enough are joined across passes. Within the groups found, all
+cosine is high enough are joined across passes. The number of passes follows
+from how crowded the densest directions are, measured on a sample. Within the groups found, all
 links are then counted in blocks, so a large group loses none.
 """
 
@@ -19,22 +20,38 @@ from pyspark.sql import functions as F
 from hirelens.llm.graph import components, kept, runs_of
 from hirelens.session import ship_package
 
-NEIGHBOURS = 32
+NEIGHBOURS = 256
+SAMPLE = 1000
 BITS = 60
 BLOCK = 2000
 
 
-def passes_for(count: int, cosine: float, missed: float = 0.002) -> int:
+def passes_for(sample: np.ndarray, count: int, cosine: float, missed: float = 0.002) -> int:
     """Passes after which a pair just at ``cosine`` stays unseen with probability ``missed`` at most.
 
     Two such vectors are neighbours in a pass if their keys share enough leading
-    bits to leave about NEIGHBOURS of ``count`` vectors between them.
+    bits to leave at most NEIGHBOURS of ``count`` vectors between them. How many
+    bits that takes is read from the angles within ``sample``, for its most
+    crowded vector. Vectors that link with it do not count as a crowd.
     """
-    same_side = 1 - math.acos(cosine) / math.pi
-    together = same_side ** max(1.0, math.log2(max(2, count) / NEIGHBOURS) + 1)
+    alike = sample @ sample.T
+    same_side = np.where(alike >= cosine, 0, 1 - np.arccos(np.clip(alike, -1, 1)) / np.pi)
+    bits, sharing = 0, (alike < cosine).astype(float)
+    while sharing.sum(axis=1).max() * count > NEIGHBOURS * len(sample):
+        bits, sharing = bits + 1, sharing * same_side
+    together = (1 - math.acos(cosine) / math.pi) ** (bits + 1)
     return max(4, math.ceil(math.log(missed) / math.log(1 - min(0.999, together))))
 
 
+def needed_passes(vectors: DataFrame, cosine: float) -> tuple[int, int]:
+    """Number of ``vectors``, and the passes that the most crowded length among them needs."""
+    count, sample = vectors.count(), {}
+    for row in vectors.orderBy(F.xxhash64("node"), "node").select("length", "embedding").take(SAMPLE):
+        sample.setdefault(row["length"], []).append(row["embedding"])
+    drawn = sum(map(len, sample.values()))
+    return count, max((passes_for(_unit(pa.array(rows)), count * len(rows) // drawn, cosine) for rows in sample.values()), default=4)
+
+
 def _unit(column) -> np.ndarray:
     """Rows of a list column of equal lengths, in double precision and scaled to length one."""
     flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
@@ -47,6 +64,22 @@ def _pairs(names: tuple[str, str], a, b) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names)
 
 
+def spanning_links(alike: np.ndarray) -> tuple[list[int], list[int]]:
+    """Links that connect all that the matrix ``alike`` connects, one less than members in each group."""
+    a, b, unseen = [], [], alike.sum(axis=1) > 1
+    while unseen.any():
+        todo = [int(np.argmax(unseen))]
+        unseen[todo] = False
+        while todo:
+            at = todo.pop()
+            found = np.flatnonzero(alike[at] & unseen).tolist()
+            unseen[found] = False
+            a += [at] * len(found)
+            b += found
+            todo += found
+    return a, b
+
+
 def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     """Per vector, how many others are at least ``cosine`` alike, and the group they form.
 
@@ -70,7 +103,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
         .agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("embedding"))
         .withColumn("length", F.size("embedding"))
     )
-    rounds = passes_for(distinct.count(), cosine)
+    number, rounds = needed_passes(distinct, cosine)
 
     def hashed(batches):
         planes = {}
@@ -99,12 +132,16 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     def compare(batches):
         for table in runs_of(batches, ["length", "round"]):
             nodes, units = table["node"].to_numpy(), _unit(table["embedding"].combine_chunks())
-            for step in range(1, min(NEIGHBOURS, len(nodes) - 1) + 1):
-                near = np.flatnonzero(np.einsum("ij,ij->i", units[step:], units[:-step]) >= cosine)
-                if len(near):
-                    yield _pairs(("a", "b"), nodes[near], nodes[near + step])
-
-    pairs = keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, "a long, b long")
+            # Any two rows up to NEIGHBOURS apart lie in one of these windows.
+            for at in range(0, max(1, len(nodes) - NEIGHBOURS), NEIGHBOURS):
+                window = units[at : at + 2 * NEIGHBOURS]
+                a, b = spanning_links(window @ window.T >= cosine)
+                if a:
+                    yield _pairs(("a", "b"), nodes[at:][a], nodes[at:][b])
+
+    # Rows at the ends of a task miss neighbours, so tasks hold many windows.
+    tasks = max(1, number * rounds // (64 * NEIGHBOURS))
+    pairs = keyed.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(compare, "a long, b long")
     groups = components(pairs)
     links = count_links(distinct.join(groups, "node"), cosine)
     classes = (

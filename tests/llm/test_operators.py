@@ -148,6 +148,20 @@ def test_vector_links_match_brute_force(spark):
     assert got == want
 
 
+def test_near_vectors_are_found_in_a_dense_cluster(spark):
+    draw = np.random.default_rng(1)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    # Vectors with a mutual cosine of about 0.8; each of the last 1000 is at 0.951 to one of the first.
+    cluster = unit(2 * unit(draw.standard_normal(100)) + unit(draw.standard_normal((9000, 100))))
+    first = cluster[:1000]
+    away = draw.standard_normal(first.shape)
+    away = unit(away - (away * first).sum(axis=1, keepdims=True) * first)
+    vectors = np.vstack([cluster, 0.951 * first + (1 - 0.951**2) ** 0.5 * away])
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).where("vec_id >= 9000")
+    assert got.where("component_id = vec_id - 9000").count() >= 995
+
+
 def test_token_counts_match_the_unigram_model():
     from tokenizers import Tokenizer, models
 
