@@ -2,29 +2,24 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hirelens.llm.jaccard import WHITE_SPACE, ngram_set
-from hirelens.llm.words import WordHasher
-from hirelens.session import ship_package
-
 
 def plain_words(text: Column) -> Column:
     """A text's lowercase words, runs of letters and digits, with one space between them."""
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{Nd}]+", " "))
 
 
-def jaccard(a: Column, b: Column, n: int) -> Column:
-    """Share of the distinct runs of ``n`` words of two texts that both hold."""
-    ship_package()
+def word_runs(words: Column, n: int) -> Column:
+    """Hashes of the distinct runs of ``n`` words; a shorter text is one run, one without words has none."""
+    parts = F.split(words, " ")
+    starts = F.sequence(F.lit(1), F.greatest(F.size(parts) - n + 1, F.lit(1)))
+    runs = F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(parts, i, n), " ")))
+    return F.when(words != "", F.array_distinct(runs)).otherwise(F.array().cast("array<long>"))
 
-    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-        hasher, out = WordHasher(WHITE_SPACE), []
-        for texts in zip(left, right):
-            one, other = (set(ngram_set(hasher, t.as_py().encode(), n).tolist()) for t in texts)
-            out.append(len(one & other) / max(1, len(one | other)))
-        return pa.array(out, pa.float64())
 
-    return F.arrow_udf(compare, "double")(a, b)
+def jaccard(a: Column, b: Column) -> Column:
+    """Share of the distinct values of two sets that both hold; 0 for two empty ones."""
+    shared = F.size(F.array_intersect(a, b))
+    return F.coalesce(F.try_divide(shared, F.size(a) + F.size(b) - shared), F.lit(0.0))

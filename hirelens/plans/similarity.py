@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from hirelens import schemas
 from hirelens.functions import shingles
-from hirelens.llm.graph import kept
-from hirelens.llm.jaccard import similar_texts
 from hirelens.operators import cleaning
 from hirelens.operators.components import connected_components
+from hirelens.operators.similar import similar_pairs
 from hirelens.plans.crawl import Crawl
+from hirelens.session import shared_dir
 
 
 def content_key(cols=schemas.REPOST_KEY) -> Column:
@@ -53,28 +53,29 @@ def near_duplicates(built: DataFrame, percent: int = 80, shingle_words: int = 5)
     group id (its smallest job id), the number of distinct descriptions in the
     group and the similarity to the group's first description.
     """
-    rows = built.where(F.col("descriptions").isNotNull()).select(
-        "job_id", "company", "descriptions", F.sha2("descriptions", 256).alias("doc")
+    shared_dir(built.sparkSession)
+    rows = (
+        built.where(F.col("descriptions").isNotNull())
+        .select("job_id", "company", "descriptions", F.sha2("descriptions", 256).alias("doc"))
+        .distinct()
+        .checkpoint()
     )
-    # Stored, so that the ids stay the same wherever they are read.
-    docs = kept(
-        rows.groupBy("doc")
-        .agg(shingles.plain_words(F.first("descriptions")).alias("text"))
-        .withColumn("doc_id", F.monotonically_increasing_id())
-    )
-    linked = similar_texts(docs, shingle_words, percent).join(docs, "doc_id")
-    groups = linked.groupBy(F.col("component_id").alias("component")).agg(
-        F.min(F.struct("doc", "text")).alias("first"), F.count(F.lit(1)).alias("n_variants")
+    runs = shingles.word_runs(shingles.plain_words(F.first("descriptions")), shingle_words)
+    docs = rows.groupBy("doc").agg(runs.alias("runs"))
+    # Descriptions that differ only in case and punctuation have equal sets, of which one is compared.
+    docs = docs.withColumn("set", F.sha2(F.to_json(F.array_sort("runs")), 256)).where("size(runs) > 0").checkpoint()
+    sets = docs.groupBy(F.col("set").alias("node")).agg(F.any_value("runs").alias("runs"))
+    pairs = similar_pairs(sets, percent).select(F.concat("a", "b").alias("group"), F.explode(F.array("a", "b")).alias("node"))
+    alone = docs.select(F.col("set").alias("group"), F.col("set").alias("node"))
+    labels = connected_components(pairs.unionByName(alone)).select(F.col("node").alias("set"), "component")
+    linked = docs.join(labels, "set")
+    groups = linked.groupBy("component").agg(
+        F.min(F.struct("doc", "runs"))["runs"].alias("first"), F.count(F.lit(1)).alias("n_variants")
     ).where("n_variants > 1")
-    scored = linked.join(groups, F.col("component_id") == F.col("component")).select(
-        "doc",
-        "component",
-        "n_variants",
-        shingles.jaccard(F.col("text"), F.col("first.text"), shingle_words).alias("similarity"),
-    )
-    found = kept(
-        rows.join(scored, "doc").select("component", "job_id", "company", "doc", "n_variants", "similarity").distinct()
+    scored = linked.join(groups, "component").select(
+        "doc", "component", "n_variants", shingles.jaccard(F.col("runs"), F.col("first")).alias("similarity")
     )
+    found = rows.drop("descriptions").join(scored, "doc").checkpoint()
     names = found.groupBy("component").agg(F.min("job_id").alias("group_id"))
     return found.join(names, "component").select(
         "group_id",

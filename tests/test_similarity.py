@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelens import schemas
 from hirelens.operators.components import connected_components
+from hirelens.operators.similar import similar_pairs
 from hirelens.plans import crawl, similarity
 
 
@@ -88,3 +89,22 @@ def test_near_duplicates_are_told_apart_at_the_threshold(spark):
     assert set(got) == {f"{i:02d}{c}" for i in range(0, 24, 2) for c in "ab"}
     assert all(got[f"{i:02d}{c}"][0] == f"{i:02d}a" for i in range(0, 24, 2) for c in "ab")
     assert {s for _, s in got.values()} == {1.0, round(178 / 222, 6)}
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_similar_pairs_match_brute_force(spark, percent):
+    rnd = random.Random(percent)
+    sets = {}
+    for i in range(40):
+        base = rnd.sample(range(60), rnd.randint(1, 25))
+        for j in range(4):
+            sets[f"{i:02d}{j}"] = sorted({x if rnd.random() > 0.08 else rnd.randrange(60) for x in base})
+    sets["none"] = []
+    got = similar_pairs(spark.createDataFrame(list(sets.items()), "node string, runs array<long>"), percent)
+    want = {
+        (a, b)
+        for a in sets
+        for b in sets
+        if a < b and sets[a] and 100 * len(set(sets[a]) & set(sets[b])) >= percent * len(set(sets[a]) | set(sets[b]))
+    }
+    assert sorted(map(tuple, got.collect())) == sorted(want)
