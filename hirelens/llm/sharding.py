@@ -19,10 +19,10 @@ def smallest_capacity(ends: DataFrame, total: int, largest: int, shards: int) ->
     finds for every capacity the last group that still fits.
     """
     low, high = max(-(-total // shards), largest) - 1, total
-    best = [total]
+    best = None
     # A greedy cut wastes less than one group per shard, which bounds the search from above.
     high = min(high, -(-total // shards) + largest)
-    while high - low > 1 or best == [total]:
+    while best is None or high - low > 1:
         step = max(1, -(-(high - low) // TRIES))
         sizes = [c for c in range(low + step, high, step)] + [high]
         cuts = {c: [0] for c in sizes}
