@@ -7,7 +7,6 @@ related languages are told apart by what differs between just those two.
 
 from __future__ import annotations
 
-import re
 from itertools import combinations
 
 import numpy as np
@@ -93,13 +92,12 @@ def identify_languages(documents: DataFrame, training: DataFrame, sample: int =
     model = fit_languages(x, languages) if len(x) else None
 
     def run(batches):
-        has_letter = re.compile(r"[^\W\d_]").search
         for batch in batches:
             for lo in range(0, batch.num_rows, 512):
                 part = batch.slice(lo, 512)
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 names, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-                rows = [i for i, t in enumerate(texts) if has_letter(t)] if model else []
+                rows = [i for i, t in enumerate(texts) if any(map(str.isalpha, t))] if model else []
                 if rows:
                     names[rows], score[rows] = name_languages(
                         model, profiles([texts[i].encode() for i in rows], letters_only=True)
