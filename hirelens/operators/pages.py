@@ -59,6 +59,14 @@ def parse_pages(
     )
 
 
+def parse_anchors(captures: DataFrame, kind: str) -> DataFrame:
+    """Title and anchor hrefs of every capture of one kind; posting pages have anchors too."""
+    ship_package()
+    selected = captures.where(F.col("kind") == F.lit(kind)).select(*_META, "html")
+    walk = _walker(False, markup.CRITERIA_CLASS, markup.DESCRIPTION_CLASS)
+    return selected.mapInPandas(walk, schemas.SEARCH_PAGE)
+
+
 def parse_titles(captures: DataFrame) -> DataFrame:
     """Parses every capture's title, for wall checks over both kinds."""
     ship_package()

@@ -94,3 +94,58 @@ def previous_in_order(
     return joined.select(
         *df.columns, *[prev[c].alias(prefix + c) for c in cols]
     )
+
+
+def running_total(df: DataFrame, scope: list[str], order: list[Column], value: Column, name: str) -> DataFrame:
+    """Sum of ``value`` from the start of each scope up to and with each row, for scopes of any size.
+
+    ``order`` must be a total order and ``scope`` hold no nulls. Works like
+    :func:`rank_large_scopes`: sums within tasks, plus what earlier partitions of the scope hold.
+    """
+    ranged = _materialised(
+        _materialised(df).repartitionByRange(*scope, *order).withColumn("_part", F.spark_partition_id())
+    )
+    before = Window.partitionBy(*scope).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_part", *scope).agg(F.sum(value).alias("_sum")).select(
+        "_part", *scope, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset")
+    )
+    here = Window.partitionBy("_part", *scope).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.withColumn(name, F.sum(value).over(here))
+        .join(offsets, ["_part", *scope])
+        .withColumn(name, F.col(name) + F.col("_offset"))
+        .drop("_part", "_offset")
+    )
+
+
+def nearest_known(df: DataFrame, scope: list[str], order: list[str], value: str) -> DataFrame:
+    """Adds ``before`` and ``after``: the nearest ``value`` that isn't null up to each row and from it on.
+
+    Both are null where a scope has none on that side. ``order`` must be a total
+    order and ``scope`` hold no nulls. A scope may span many tasks: each looks in
+    its own rows first, then in a table with the outermost values of every
+    partition, which has at most partitions + scopes rows.
+    """
+    ranged = _materialised(
+        _materialised(df).repartitionByRange(*scope, *order).withColumn("_part", F.spark_partition_id())
+    )
+    local = Window.partitionBy("_part", *scope).orderBy(*order)
+    known = F.when(F.col(value).isNotNull(), F.struct(*order))
+    ends = ranged.groupBy("_part", *scope).agg(
+        F.min_by(value, known).alias("_first"), F.max_by(value, known).alias("_last")
+    )
+    parts = Window.partitionBy(*scope).orderBy("_part")
+    outside = ends.select(
+        "_part",
+        *scope,
+        F.last("_last", True).over(parts.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
+        F.first("_first", True).over(parts.rowsBetween(1, Window.unboundedFollowing)).alias("_later"),
+    )
+    return (
+        ranged.withColumn("before", F.last(value, True).over(local.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("after", F.first(value, True).over(local.rowsBetween(0, Window.unboundedFollowing)))
+        .join(outside, ["_part", *scope])
+        .withColumn("before", F.coalesce("before", "_earlier"))
+        .withColumn("after", F.coalesce("after", "_later"))
+        .drop("_part", "_earlier", "_later")
+    )
