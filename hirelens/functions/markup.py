@@ -247,3 +247,32 @@ def parse_page(
             ]
         )
     return out
+
+
+# Class that marks criteria spans and description elements under every known layout.
+LAYOUT_MARKS = {"criteria": CRITERIA_CLASS.split()[0], "description": DESCRIPTION_CLASS.split()[0]}
+
+
+class _LayoutWalker(_PageWalker):
+    """Notes the class lists of elements that carry a layout mark."""
+
+    def __init__(self):
+        super().__init__(False, CRITERIA_CLASS, DESCRIPTION_CLASS)
+        self.layouts: dict[str, dict[str, None]] = {field: {} for field in LAYOUT_MARKS}
+
+    def _start(self, tag, attrs):
+        super()._start(tag, attrs)
+        classes = (dict(attrs).get("class") or "").split()
+        for field, mark in LAYOUT_MARKS.items():
+            if mark in classes and (field != "criteria" or tag == "span"):
+                self.layouts[field][" ".join(classes)] = None
+
+
+def parse_layout(html: str | None) -> dict:
+    """A page's title and, per field, the distinct class lists of the elements that may hold it."""
+    walker = _LayoutWalker()
+    if html:
+        walker.feed(html)
+    walker.finish()
+    title = walker.title.text() if walker.title is not None else None
+    return {"title": title} | {field: list(found) for field, found in walker.layouts.items()}

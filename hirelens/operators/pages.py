@@ -67,6 +67,23 @@ def parse_anchors(captures: DataFrame, kind: str) -> DataFrame:
     return selected.mapInPandas(walk, schemas.SEARCH_PAGE)
 
 
+def parse_layouts(captures: DataFrame) -> DataFrame:
+    """Title and class lists of each posting page's criteria and description elements."""
+    ship_package()
+
+    def walk(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            parsed = pd.DataFrame([markup.parse_layout(h) for h in pdf["html"]], columns=["title", *markup.LAYOUT_MARKS])
+            yield pd.concat([pdf[_META].reset_index(drop=True), parsed], axis=1)
+
+    fields = [T.StructField(f, T.ArrayType(T.StringType())) for f in markup.LAYOUT_MARKS]
+    schema = T.StructType([*schemas.SEARCH_PAGE.fields[: len(_META) + 1], *fields])
+    selected = captures.where(F.col("kind") == "detail").select(*_META, "html")
+    return selected.mapInPandas(walk, schema)
+
+
 def parse_titles(captures: DataFrame) -> DataFrame:
     """Parses every capture's title, for wall checks over both kinds."""
     ship_package()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirelens.functions import times
+from hirelens.functions import markup, times
 from hirelens.operators import pages, ranking
 from hirelens.plans.crawl import Crawl
 from hirelens.sources import tables
@@ -139,6 +139,60 @@ def retry_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def wall_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: its pages, its login walls and the longest sequence of walls with no other page between.
+
+    Pages follow each other by capture time, then url, then attempt. The walls of
+    a streak have equally many other pages before them, a count that carries over
+    from task to task, so one run may span many tasks.
+    """
+    titled = pages.parse_titles(tables.read_captures(spark, tables_dir)).dropDuplicates(KEY)
+    flagged = pages.flag_auth_walls(titled).select("run_id", "captured_at", "url", "attempt", "is_wall")
+    order = [F.col("captured_at"), F.col("url"), F.col("attempt")]
+    counted = ranking.running_total(flagged, ["run_id"], order, (~F.col("is_wall")).cast("long"), "others")
+    streaks = counted.groupBy("run_id", "others").agg(
+        F.count(F.lit(1)).alias("n_pages"),
+        F.count_if("is_wall").alias("n_walls"),
+        F.min(F.when(F.col("is_wall"), F.col("captured_at"))).alias("start"),
+        F.max(F.when(F.col("is_wall"), F.col("captured_at"))).alias("end"),
+    )
+    longest = F.max(F.when(F.col("n_walls") > 0, F.struct("n_walls", -F.col("others"), "start", "end")))
+    per_run = streaks.groupBy("run_id").agg(
+        F.sum("n_pages").alias("n_pages"), F.sum("n_walls").alias("n_walls"), longest.alias("longest")
+    )
+    return per_run.select(
+        "run_id",
+        "n_pages",
+        "n_walls",
+        F.coalesce("longest.n_walls", F.lit(0)).cast("long").alias("longest_streak"),
+        F.col("longest.start").alias("streak_start"),
+        F.col("longest.end").alias("streak_end"),
+    )
+
+
+def layout_drift_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and field, how many posting pages carried its element under which class list.
+
+    A page without the element counts under an empty list. ``is_read`` tells
+    whether the page reader takes elements with exactly that list.
+    """
+    usable = pages.first_usable_capture(pages.parse_layouts(tables.read_captures(spark, tables_dir)))
+    month = times.utc_text(F.col("captured_at"), "yyyy-MM").alias("month")
+    lists = lambda field: F.when(F.size(field) > 0, F.col(field)).otherwise(F.array(F.lit("")))
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), lists(f).alias("found")) for f in markup.LAYOUT_MARKS])
+    counted = (
+        usable.select(month, F.inline(fields))
+        .select("month", "field", F.explode("found").alias("class_list"))
+        .groupBy("month", "field", "class_list")
+        .agg(F.count(F.lit(1)).alias("n_pages"))
+    )
+    read = {"criteria": markup.CRITERIA_CLASS, "description": markup.DESCRIPTION_CLASS}
+    is_read = F.lit(False)
+    for field, classes in read.items():
+        is_read = is_read | ((F.col("field") == field) & (F.col("class_list") == classes))
+    return counted.withColumn("is_read", is_read)
+
+
 def run_schedule_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's previous run by start time and the seconds since it started."""
     runs = tables.read_runs(spark, tables_dir)

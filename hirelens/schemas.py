@@ -39,11 +39,22 @@ EXPORT_FILES = T.StructType(
     ]
 )
 
+REPORT_SHEETS = T.StructType(
+    [T.StructField("row_id", T.LongType()), T.StructField("sheet", T.StringType())]
+    + [
+        T.StructField(f, T.DateType() if f == "date_logged" else T.StringType())
+        for f in (
+            "job_id date_logged company job_title level job_type experience degree descriptions industry1 industry2 link"
+        ).split()
+    ]
+)
+
 TABLES = {
     "runs": RUNS,
     "searches": SEARCHES,
     "captures": CAPTURES,
     "export_files": EXPORT_FILES,
+    "report_sheets": REPORT_SHEETS,
 }
 
 BLOCK = T.StructType([T.StructField("tag", T.StringType()), T.StructField("text", T.StringType())])
