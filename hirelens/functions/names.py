@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hirelens.session import ship_package
 
 # Characters that Unicode counts as white space.
-WHITE_SPACE = "[\t-\r \x85\xa0  -     　]+"
+WHITE_SPACE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
 
 
 def spelling_key(name: str) -> str:
