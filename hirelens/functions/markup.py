@@ -22,6 +22,7 @@ Spark runs it per Arrow batch inside :mod:`hirelens.operators.pages`.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from html.parser import HTMLParser
 
 # Default class attribute of a criteria <span> (level, type, function, industry).
@@ -56,19 +57,24 @@ class _Capture:
         return "".join(self.parts)
 
 
+def _class_lists(one_or_more: str | Iterable[str]) -> frozenset[str]:
+    """Class lists as a set, from one list or several."""
+    return frozenset([one_or_more] if isinstance(one_or_more, str) else one_or_more)
+
+
 class _TitleClosed(Exception):
     """Raised to stop reading once the first title is complete."""
 
 
 class _PageWalker(HTMLParser):
     def __init__(
-        self, fields: bool, criteria_class: str, description_class: str, title_only=False
+        self, fields: bool, criteria_class, description_class, title_only=False
     ):
         super().__init__(convert_charrefs=True)
         self.fields = fields
         self.title_only = title_only
-        self.criteria_class = criteria_class
-        self.description_class = description_class
+        self.criteria_classes = _class_lists(criteria_class)
+        self.description_classes = _class_lists(description_class)
         # Open elements: [name, captures opened by it, is_description].
         self.stack: list[list] = []
         self.active: list[_Capture] = []
@@ -174,11 +180,11 @@ class _PageWalker(HTMLParser):
             cls = values.get("class")
             if cls is not None:
                 normal = " ".join(cls.split())
-                if tag == "span" and normal == self.criteria_class:
+                if tag == "span" and normal in self.criteria_classes:
                     cap = _Capture(own_kind)
                     self.criteria.append(cap)
                     caps.append(cap)
-                if self.blocks is None and normal == self.description_class:
+                if self.blocks is None and normal in self.description_classes:
                     self.blocks = []
                     is_desc = True
         self.stack.append([tag, caps, is_desc])
@@ -219,11 +225,13 @@ def parse_title(html: str | None) -> str | None:
 def parse_page(
     html: str | None,
     fields: bool = True,
-    criteria_class: str = CRITERIA_CLASS,
-    description_class: str = DESCRIPTION_CLASS,
+    criteria_class: str | Iterable[str] = CRITERIA_CLASS,
+    description_class: str | Iterable[str] = DESCRIPTION_CLASS,
 ) -> dict:
     """Walk one page and return its title, hrefs and, with ``fields``, posting fields.
 
+    Each class is one class list, or several of which any may mark the field.
+
     ``criteria`` is None when no criteria span matched and ``blocks`` is None when
     there is no description element; ``title`` and ``h1`` are None when absent.
     """

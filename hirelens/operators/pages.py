@@ -16,7 +16,7 @@ MAX_ATTEMPTS = 3
 _META = ["run_id", "url", "kind", "attempt", "captured_at"]
 
 
-def _walker(detail: bool, criteria_class: str, description_class: str):
+def _walker(detail: bool, criteria_class, description_class):
     def walk(batches):
         import pandas as pd
 
@@ -41,8 +41,8 @@ def _walker(detail: bool, criteria_class: str, description_class: str):
 def parse_pages(
     captures: DataFrame,
     kind: str,
-    criteria_class: str = markup.CRITERIA_CLASS,
-    description_class: str = markup.DESCRIPTION_CLASS,
+    criteria_class: str | tuple[str, ...] = markup.CRITERIA_CLASS,
+    description_class: str | tuple[str, ...] = markup.DESCRIPTION_CLASS,
 ) -> DataFrame:
     """Parses every capture of one kind once, dropping the raw html.
 
@@ -111,7 +111,9 @@ def distinct_captures(pages: DataFrame) -> DataFrame:
     return pages.withColumn("_copy", F.row_number().over(w)).where("_copy = 1").drop("_copy")
 
 
-def first_usable_capture(pages: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+def first_usable_capture(
+    pages: DataFrame, max_attempts: int = MAX_ATTEMPTS, titles=FF.WALL_TITLES
+) -> DataFrame:
     """Per (run_id, url), the non-wall capture with the smallest attempt below ``max_attempts``.
 
     Adds ``walls_before``, the number of distinct attempts before it; all of
@@ -120,7 +122,7 @@ def first_usable_capture(pages: DataFrame, max_attempts: int = MAX_ATTEMPTS) ->
     (run_id, url) moves only the other side.
     """
     if "is_wall" not in pages.columns:
-        pages = flag_auth_walls(pages)
+        pages = flag_auth_walls(pages, titles)
     w = Window.partitionBy("run_id", "url").orderBy("attempt")
     return (
         pages.withColumn("_seen", F.dense_rank().over(w))

@@ -22,8 +22,11 @@ def unresolved_urls(requests: DataFrame, pages: DataFrame, url_col: str = "link"
     return requests.join(keys, ["run_id", url_col], "left_anti")
 
 
-def page_fields(pages: DataFrame) -> list:
-    """Posting fields computed from one parsed detail page, in record order."""
+def page_fields(pages: DataFrame, terms: dict[str, str] = FF.MENTION_TERMS) -> list:
+    """Posting fields computed from one parsed detail page, in record order.
+
+    ``terms`` maps field names to the word whose description blocks each collects.
+    """
     title, blocks = F.col("title"), F.col("blocks")
     return [
         times.utc_date(F.col("captured_at")).alias("date_logged"),
@@ -31,12 +34,13 @@ def page_fields(pages: DataFrame) -> list:
         F.col("h1").alias("job_title"),
         *FF.map_criteria(F.col("criteria")),
         FF.render_description(blocks).alias("descriptions"),
-        FF.extract_mentions(blocks, FF.MENTION_TERMS["degree"]).alias("degree"),
-        FF.extract_mentions(blocks, FF.MENTION_TERMS["experience"]).alias("experience"),
+        *[FF.extract_mentions(blocks, term).alias(name) for name, term in sorted(terms.items())],
     ]
 
 
-def assemble_postings(links: DataFrame, detail_pages: DataFrame) -> DataFrame:
+def assemble_postings(
+    links: DataFrame, detail_pages: DataFrame, terms: dict[str, str] = FF.MENTION_TERMS
+) -> DataFrame:
     """Postings with diagnostic flags ``has_title``, ``has_h1`` and ``has_description``.
 
     ``links`` carries (run_id, keyword, link, idx); ``detail_pages`` are the
@@ -48,7 +52,7 @@ def assemble_postings(links: DataFrame, detail_pages: DataFrame) -> DataFrame:
         "keyword",
         "idx",
         urls.extract_job_id(F.col("link")).alias("job_id"),
-        *page_fields(joined),
+        *page_fields(joined, terms),
         "link",
         F.col("title").isNotNull().alias("has_title"),
         F.col("h1").isNotNull().alias("has_h1"),

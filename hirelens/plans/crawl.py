@@ -2,15 +2,33 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.functions import markup, urls
+from hirelens.functions import fields, markup, urls
 from hirelens.operators import cleaning, links, pages, postings
-from hirelens.session import shared_dir
-from hirelens.sources import tables
+from hirelens.session import new_work_dir, shared_dir
+from hirelens.sources import sinks, tables
+
+
+@dataclass(frozen=True)
+class Settings:
+    """What a crawl looks for: its search address, page layout, login walls and mentions.
+
+    The defaults fit the board's present pages. ``template`` is the search
+    address with ``{q}`` for the keyword; a class is one class list or several that
+    may mark the field; ``terms`` maps field names to the word that a description
+    block must contain.
+    """
+
+    template: str = urls.SEARCH_URL_TEMPLATE
+    max_attempts: int = pages.MAX_ATTEMPTS
+    wall_titles: tuple[str, ...] = fields.WALL_TITLES
+    criteria_class: str | tuple[str, ...] = markup.CRITERIA_CLASS
+    description_class: str | tuple[str, ...] = markup.DESCRIPTION_CLASS
+    terms: dict[str, str] = field(default_factory=lambda: dict(fields.MENTION_TERMS))
 
 
 @dataclass
@@ -26,9 +44,7 @@ class Crawl:
 
     spark: SparkSession
     tables_dir: str
-    template: str = urls.SEARCH_URL_TEMPLATE
-    criteria_class: str = markup.CRITERIA_CLASS
-    description_class: str = markup.DESCRIPTION_CLASS
+    settings: Settings = Settings()
     materialise: bool = False
 
     def __post_init__(self):
@@ -94,7 +110,7 @@ class Crawl:
     @property
     def keyed_searches(self) -> DataFrame:
         """Distinct (run_id, keyword) with slug and search URL."""
-        return self._get("keyed", lambda: links.searched(self.searches, self.template))
+        return self._get("keyed", lambda: links.searched(self.searches, self.settings.template))
 
     def _kept(self, df: DataFrame) -> DataFrame:
         if not self.materialise:
@@ -102,14 +118,19 @@ class Crawl:
         shared_dir(self.spark)
         return df.checkpoint()
 
+    def _usable(self, kind: str) -> DataFrame:
+        s = self.settings
+        # Attempts that can't be used are dropped in the scan, before any parsing.
+        tried = self.captures.where(F.col("attempt") < s.max_attempts)
+        parsed = pages.parse_pages(tried, kind, s.criteria_class, s.description_class)
+        return self._kept(pages.first_usable_capture(parsed, s.max_attempts, s.wall_titles))
+
     @property
     def search_pages(self) -> DataFrame:
         """Usable parsed search pages, one per (run_id, url)."""
         return self._get(
             "search_pages",
-            lambda: self._kept(
-                pages.first_usable_capture(pages.parse_pages(self.captures, "search"))
-            ),
+            lambda: self._usable("search"),
         )
 
     @property
@@ -117,13 +138,7 @@ class Crawl:
         """Usable parsed detail pages, one per (run_id, url)."""
         return self._get(
             "detail_pages",
-            lambda: self._kept(
-                pages.first_usable_capture(
-                    pages.parse_pages(
-                        self.captures, "detail", self.criteria_class, self.description_class
-                    )
-                )
-            ),
+            lambda: self._usable("detail"),
         )
 
     @property
@@ -137,7 +152,7 @@ class Crawl:
     def assembled(self) -> DataFrame:
         """Postings with diagnostic flags."""
         return self._get(
-            "assembled", lambda: postings.assemble_postings(self.links, self.detail_pages)
+            "assembled", lambda: postings.assemble_postings(self.links, self.detail_pages, self.settings.terms)
         )
 
     @property
@@ -150,14 +165,20 @@ class Crawl:
         return cleaning.clean_postings(self.postings, remove_nulls, remove_duplicates)
 
 
-def discover_search_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct listing links of each run's keyword searches, in first-seen order."""
-    return Crawl(spark, tables_dir).links
+def discover_search_links(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct listing links of each run's keyword searches, in first-seen order.
+
+    Writes them as the table ``links`` below ``out_dir`` and returns what it holds.
+    """
+    return sinks.stored(Crawl(spark, tables_dir).links, f"{out_dir or new_work_dir(spark, 'crawl')}/links")
+
 
+def build_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One posting record per discovered link that has a usable detail page.
 
-def build_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One posting record per discovered link that has a usable detail page."""
-    return Crawl(spark, tables_dir).postings
+    Writes them as the table ``postings`` below ``out_dir`` and returns what it holds.
+    """
+    return sinks.stored(Crawl(spark, tables_dir).postings, f"{out_dir or new_work_dir(spark, 'crawl')}/postings")
 
 
 def clean_postings_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -89,7 +89,7 @@ def undiscovered_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     nearly every page combines before the shuffle.
     """
     crawl = Crawl(spark, tables_dir)
-    detail = pages.first_usable_capture(pages.parse_anchors(crawl.captures, "detail"))
+    detail = pages.first_usable_capture(pages.parse_anchors(crawl.captures.where(F.col("attempt") < pages.MAX_ATTEMPTS), "detail"))
     links = F.filter(F.transform("hrefs", urls.clean_url), lambda link: ~link.contains(urls.LOGIN_MARKER))
     named = F.transform(links, lambda link: F.struct(urls.extract_job_id(link).alias("job_id"), link.alias("link")))
     sorted_ = F.array_sort(F.array_distinct(F.filter(named, lambda n: n["job_id"].isNotNull())))

@@ -176,7 +176,8 @@ def layout_drift_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     A page without the element counts under an empty list. ``is_read`` tells
     whether the page reader takes elements with exactly that list.
     """
-    usable = pages.first_usable_capture(pages.parse_layouts(tables.read_captures(spark, tables_dir)))
+    tried = tables.read_captures(spark, tables_dir).where(F.col("attempt") < pages.MAX_ATTEMPTS)
+    usable = pages.first_usable_capture(pages.parse_layouts(tried))
     month = times.utc_text(F.col("captured_at"), "yyyy-MM").alias("month")
     lists = lambda field: F.when(F.size(field) > 0, F.col(field)).otherwise(F.array(F.lit("")))
     fields = F.array(*[F.struct(F.lit(f).alias("field"), lists(f).alias("found")) for f in markup.LAYOUT_MARKS])

@@ -13,7 +13,8 @@ from hirelens.functions import fields as FF
 from hirelens.functions import times, urls
 from hirelens.operators import cleaning, links, pages, postings
 from hirelens.plans.crawl import Crawl
-from hirelens.sources import tables
+from hirelens.session import new_work_dir, shared_dir
+from hirelens.sources import sinks, tables
 
 
 # -- pages ------------------------------------------------------------------
@@ -26,8 +27,8 @@ def flag_auth_walls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_usable_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (run_id, url), the first non-wall attempt among the first three."""
-    titled = pages.parse_titles(tables.read_captures(spark, tables_dir))
-    return pages.first_usable_capture(titled).select(
+    tried = tables.read_captures(spark, tables_dir).where(F.col("attempt") < pages.MAX_ATTEMPTS)
+    return pages.first_usable_capture(pages.parse_titles(tried)).select(
         "run_id", "url", "kind", "attempt", "captured_at", "walls_before"
     )
 
@@ -154,9 +155,17 @@ def sort_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def extraction_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Problems found while extracting each built posting."""
-    return postings.extraction_issues(Crawl(spark, tables_dir).assembled)
+def extraction_issues(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Problems found while extracting each built posting.
+
+    Writes the tables ``postings`` and ``issues`` below ``out_dir``, from one build,
+    and returns the issues.
+    """
+    out = out_dir or new_work_dir(spark, "crawl")
+    shared_dir(spark)
+    assembled = Crawl(spark, tables_dir).assembled.checkpoint()
+    sinks.stored(postings.posting_columns(assembled), f"{out}/postings")
+    return sinks.stored(postings.extraction_issues(assembled), f"{out}/issues")
 
 
 def cleaning_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,6 +35,12 @@ EXPORT_SCHEMA = T.StructType(
 )
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as a Parquet table, replacing an earlier one, and read back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def export_json(batches: DataFrame, path: str) -> None:
     """Writes postings as JSON per (run_date, keyword), replacing only those partitions.
 

@@ -18,10 +18,10 @@ def planned(df) -> str:
 
 
 def test_build_parses_each_kind_once_after_pushed_scan(spark, tiny):
-    plan = planned(crawl.build_postings(spark, tiny))
+    plan = planned(crawl.Crawl(spark, tiny).postings)
     assert len(re.findall(r"MapInPandas", plan)) == 2
-    assert "PushedFilters: [IsNotNull(kind), EqualTo(kind,search)]" in plan
-    assert "PushedFilters: [IsNotNull(kind), EqualTo(kind,detail)]" in plan
+    for kind in ("search", "detail"):
+        assert re.search(rf"PushedFilters: \[[^]]*LessThan\(attempt,3\)[^]]*EqualTo\(kind,{kind}\)", plan)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
