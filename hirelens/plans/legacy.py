@@ -9,6 +9,7 @@ from hirelens import schemas
 from hirelens.functions import times
 from hirelens.operators import cleaning
 from hirelens.plans.crawl import Crawl
+from hirelens.session import new_work_dir
 from hirelens.sources import exports, tables
 
 LEGACY_COLUMNS = ["path", "run_date", "keyword", "idx", *schemas.REPORT_COLUMNS]
@@ -19,25 +20,26 @@ def legacy_export_validation(
 ) -> DataFrame:
     """Every archived export: readable or not, record count, date and keyword from its name.
 
-    With ``quarantine_dir``, files that are not valid JSON objects are copied there.
+    Files that are not valid JSON objects are copied to ``quarantine_dir``.
     """
     validated = exports.validate_exports(tables.read_export_files(spark, tables_dir))
-    if quarantine_dir is not None:
-        exports.quarantine_invalid(validated, quarantine_dir)
+    exports.quarantine_invalid(validated, quarantine_dir or new_work_dir(spark, "quarantine"))
     return validated.select("path", "status", "n_records", "run_date", "keyword")
 
 
+def loaded_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived exports as posting rows; null, empty and unparsable files give none."""
+    validated = exports.validate_exports(tables.read_export_files(spark, tables_dir))
+    return exports.explode_records(validated).select(*LEGACY_COLUMNS)
+
+
 def load_legacy_exports(
     spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None
 ) -> DataFrame:
-    """Archived exports as posting rows; null, empty and unparsable files give none.
-
-    With ``quarantine_dir``, unparsable files are set aside there.
-    """
+    """:func:`loaded_exports`, with unparsable files set aside in ``quarantine_dir``."""
     validated = exports.validate_exports(tables.read_export_files(spark, tables_dir))
-    if quarantine_dir is not None:
-        exports.quarantine_invalid(validated, quarantine_dir)
-    return exports.explode_records(validated).select(*LEGACY_COLUMNS)
+    exports.quarantine_invalid(validated, quarantine_dir or new_work_dir(spark, "quarantine"))
+    return loaded_exports(spark, tables_dir)
 
 
 def _clean_files(loaded: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def _clean_files(loaded: DataFrame) -> DataFrame:
 
 def clean_legacy_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each archived file cleaned as one batch: empty rows and reposts dropped, ranked."""
-    ranked = _clean_files(load_legacy_exports(spark, tables_dir))
+    ranked = _clean_files(loaded_exports(spark, tables_dir))
     return ranked.select("path", "idx", *schemas.REPORT_COLUMNS, "rank")
 
 
@@ -77,7 +79,7 @@ def legacy_cleaning_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def legacy_postings_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per archived run date and keyword: records, distinct ids, companies and files."""
-    loaded = load_legacy_exports(spark, tables_dir)
+    loaded = loaded_exports(spark, tables_dir)
     return loaded.groupBy("run_date", "keyword").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count_distinct("job_id").alias("n_job_ids"),
@@ -101,7 +103,7 @@ def merge_batches(*batches: DataFrame) -> DataFrame:
 
 def merge_postings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived and freshly built postings in one history table, nothing removed."""
-    legacy = load_legacy_exports(spark, tables_dir).select(
+    legacy = loaded_exports(spark, tables_dir).select(
         F.lit("legacy").alias("source"), F.col("path").alias("origin"), *LEGACY_COLUMNS[1:]
     )
     crawl = Crawl(spark, tables_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelens import schemas
@@ -370,3 +370,47 @@ FROM searches
 GROUP BY ALL
 HAVING count(*) > 1
 """
+
+
+def posting_churn_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per company and month: postings that appeared, stayed and disappeared from one run to the next.
+
+    A posting stayed when the run just before has it too. Those that a run no
+    longer has are counted as all it had before less those that stayed.
+    """
+    crawl = Crawl(spark, tables_dir)
+    shared_dir(spark)
+    before = ranking.previous_in_order(crawl.runs.select("run_id", "started_at"), [], ["started_at", "run_id"], ["run_id"])
+    month = times.utc_text(F.col("started_at"), "yyyy-MM").alias("month")
+    steps = before.where("prev_run_id is not null").select("run_id", "prev_run_id", month).checkpoint()
+    shown = crawl.postings.where("company is not null and job_id is not null").select("run_id", "company", "job_id").distinct()
+    shown = shown.checkpoint()
+    later = shown.join(steps, "run_id").select("run_id", "month", "company", "job_id", F.lit(1).alias("now"), F.lit(0).alias("then"))
+    earlier = shown.withColumnRenamed("run_id", "prev_run_id").join(steps, "prev_run_id").select(
+        "run_id", "month", "company", "job_id", F.lit(0).alias("now"), F.lit(1).alias("then")
+    )
+    both = later.unionByName(earlier).groupBy("run_id", "month", "company", "job_id").agg(
+        F.max("now").alias("now"), F.max("then").alias("then")
+    )
+    return both.groupBy("company", "month").agg(
+        F.count_if(F.col("then") == 0).alias("n_appeared"),
+        F.count_if((F.col("now") == 1) & (F.col("then") == 1)).alias("n_stayed"),
+        F.count_if(F.col("now") == 0).alias("n_disappeared"),
+    )
+
+
+# A number of one or two digits before 'year', or the first of a range such as '3-5 years'.
+YEARS_PATTERN = r"(?i)(?<![0-9])([0-9]{1,2})(?![0-9])(?=(?:{s}*[-\u2013]{s}*[0-9]{1,2}(?![0-9]))?{s}*\+?{s}*year)"
+
+
+def fewest_years(experience: Column) -> Column:
+    """The smallest number of years that a text asks for; null when it names none."""
+    space = r"[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+    figures = F.regexp_extract_all(experience, F.lit(YEARS_PATTERN.replace("{s}", space)), 1)
+    return F.array_min(F.transform(figures, lambda f: f.cast("int")))
+
+
+def experience_required_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct jobs per seniority level and fewest years of experience asked for."""
+    jobs = global_dedup_report(spark, tables_dir)
+    return jobs.groupBy("level", fewest_years(F.col("experience")).alias("min_years")).agg(F.count(F.lit(1)).alias("n_jobs"))

@@ -114,7 +114,9 @@ def scheduled_run(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     summary = stages.summarise_runs(crawl.runs, built).join(run_dates, "run_id", "left")
     _replace_dates(summary, f"{out}/summary")
     issues = P.extraction_issues(assembled).join(run_dates, "run_id", "left")
-    _replace_dates(issues, f"{out}/issues")
+    # A row without an issue for every date makes sure that a date's old issues go.
+    dates = run_dates.select("run_date").distinct()
+    _replace_dates(issues.unionByName(dates, allowMissingColumns=True), f"{out}/issues")
 
     written = export_batches(built, winners).where(F.col("idx").isNotNull())
     exported = sinks.read_export(spark, f"{out}/export")
@@ -124,6 +126,11 @@ def scheduled_run(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return exported
 
 
+def read_issues(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Extraction issues that the scheduled job stored, by run date."""
+    return spark.read.parquet(f"{out_dir}/issues").where(F.col("issue").isNotNull())
+
+
 # -- posting master ------------------------------------------------------------
 MASTER_FIELDS = [
     "company",

@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelens import schemas
+from hirelens.session import ship_package
 
 # Last path segment of an export: job-run-{YYYYMMDD}-{keyword}.json
 EXPORT_NAME_PATTERN = r"^job-run-([0-9]{8})-(.*)\.json$"
-EXPORT_BODY = T.MapType(T.StringType(), schemas.RECORD)
+ENTRY = T.StructType([T.StructField("key", T.StringType()), *schemas.RECORD.fields])
+EXPORT_READ = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("records", T.ArrayType(ENTRY)),
+    ]
+)
 
 
 def name_parts(path: Column) -> tuple[Column, Column]:
@@ -30,45 +41,76 @@ def parse_date(text: Column) -> Column:
     )
 
 
+def _text(value) -> str | None:
+    """A record's value as text: strings as they are, other JSON values in JSON."""
+    if value is None:
+        return None
+    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+    # Half of a surrogate pair can be escaped in JSON, but not stored.
+    return text.encode("utf-8", "replace").decode()
+
+
+def _refuse(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
+def read_body(body: str) -> tuple[str, list[dict]]:
+    """Status of an export's text and its top-level entries.
+
+    'null' for the value null, 'empty' for an object without entries, 'invalid' for
+    text that is no JSON by the standard or no object, else 'ok'. Of equal keys
+    the last counts. A value that is no object is an entry without fields.
+    """
+    try:
+        value = json.loads(body, parse_constant=_refuse)
+    except (ValueError, RecursionError):
+        return "invalid", []
+    if value is None:
+        return "null", []
+    if not isinstance(value, dict):
+        return "invalid", []
+    entries = [
+        {"key": _text(key)} | {f: _text(r.get(f)) if isinstance(r, dict) else None for f in schemas.RECORD_FIELDS}
+        for key, r in value.items()
+    ]
+    return ("ok" if entries else "empty"), entries
+
+
 def validate_exports(files: DataFrame) -> DataFrame:
     """Per file: status null, empty, invalid or ok; record count; date and keyword from the name.
 
-    Adds ``records``, the parsed map, for loading; it is null unless the status is ok.
+    Adds ``records``, the parsed entries, for loading; there are none unless the status is ok.
     """
-    body = F.col("body")
-    parsed = F.from_json(body, EXPORT_BODY)
-    trimmed = F.regexp_replace(body, r"^\s+|\s+$", "")
-    status = (
-        F.when(trimmed == "null", F.lit("null"))
-        .when(F.col("_records").isNull(), F.lit("invalid"))
-        .when(F.size("_records") == 0, F.lit("empty"))
-        .otherwise(F.lit("ok"))
-    )
+    ship_package()
+
+    def run(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            status, records = zip(*map(read_body, pdf["body"])) if len(pdf) else ((), ())
+            yield pd.DataFrame({"path": pdf["path"].to_list(), "body": pdf["body"].to_list(), "status": status, "records": records})
+
     run_date, keyword = name_parts(F.col("path"))
-    return (
-        files.withColumn("_records", parsed)
-        .withColumn("status", status)
-        .select(
-            "path",
-            "status",
-            F.when(F.col("status") == "ok", F.size("_records")).otherwise(0).cast("long").alias("n_records"),
-            run_date.alias("run_date"),
-            keyword.alias("keyword"),
-            F.when(F.col("status") == "ok", F.col("_records")).alias("records"),
-            "body",
-        )
+    read = files.select("path", "body").mapInPandas(run, EXPORT_READ)
+    return read.select(
+        "path",
+        "status",
+        F.size("records").cast("long").alias("n_records"),
+        run_date.alias("run_date"),
+        keyword.alias("keyword"),
+        "records",
+        "body",
     )
 
 
 def explode_records(validated: DataFrame) -> DataFrame:
     """One posting row per entry of each valid export; missing keys become nulls."""
-    ok = validated.where(F.col("status") == "ok")
-    rows = ok.select("path", "run_date", "keyword", F.explode("records").alias("key", "r"))
+    rows = validated.select("path", "run_date", "keyword", F.explode("records").alias("r"))
     return rows.select(
         "path",
         "run_date",
         "keyword",
-        F.col("key").try_cast("long").alias("idx"),
+        F.col("r.key").try_cast("long").alias("idx"),
         F.col("r.job_id").alias("job_id"),
         parse_date(F.col("r.date_logged")).alias("date_logged"),
         *[F.col(f"r.{c}").alias(c) for c in schemas.REPORT_COLUMNS if c not in ("job_id", "date_logged")],

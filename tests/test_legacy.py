@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from hirelens.plans import legacy
+from hirelens.sources.exports import read_body
 
 NAME = re.compile(r"^job-run-([0-9]{8})-(.*)\.json$")
 FIELDS = ["job_id", "company", "job_title", "level", "job_type", "industry1", "industry2",
@@ -53,3 +54,40 @@ def test_validation_and_loading_match_json_module(spark, data_root, sf):
     cols = ["path", "run_date", "keyword", "idx", "job_id", "date_logged", *FIELDS[1:]]
     loaded = legacy.load_legacy_exports(spark, tables_dir).select(*cols).collect()
     assert sorted(map(tuple, loaded), key=repr) == sorted(rows, key=repr)
+
+
+RECORD = '{"0":{"job_id":"1","company":"A"}}'
+
+
+@pytest.mark.parametrize(
+    "body,status,records",
+    [
+        (RECORD, "ok", [("0", "1", "A")]),
+        (f" \n{RECORD}\t", "ok", [("0", "1", "A")]),
+        (f"{RECORD} trailing", "invalid", []),
+        ("{} x", "invalid", []),
+        ("{'0':{}}", "invalid", []),
+        ('{"0":{"job_id":NaN}}', "invalid", []),
+        ('{"0":5,"1":{"job_id":"1"}}', "ok", [("0", None, None), ("1", "1", None)]),
+        ('{"0":{"job_id":"1"},"0":{"job_id":"2"}}', "ok", [("0", "2", None)]),
+        ('{"0":{"job_id":7,"company":null}}', "ok", [("0", "7", None)]),
+        ('{"0":{"company":"\\ud83d\\ude00 \\ud83d"}}', "ok", [("0", None, "\U0001f600 ?")]),
+        ('{"0":{"company":"cut', "invalid", []),
+        ("[1]", "invalid", []),
+        ("", "invalid", []),
+        ("[" * 100_000, "invalid", []),
+        (" null ", "null", []),
+        ("{ }", "empty", []),
+    ],
+)
+def test_bodies_are_read_by_the_json_standard(body, status, records):
+    """Bodies made up to be broken or unusual."""
+    got, entries = read_body(body)
+    assert (got, [(e["key"], e["job_id"], e["company"]) for e in entries]) == (status, records)
+
+
+def test_invalid_files_are_set_aside(spark, data_root, workdir):
+    tables_dir = str(data_root / "odd")
+    files = legacy.legacy_export_validation(spark, tables_dir, f"{workdir}/aside").collect()
+    aside = spark.read.parquet(f"{workdir}/aside").select("path").collect()
+    assert {r.path for r in aside} == {r.path for r in files if r.status == "invalid"} != set()

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from hirelens.operators.postings import extraction_issues
 from hirelens.plans import crawl, store
 from hirelens.sources import sinks
 
@@ -21,7 +22,16 @@ def test_scheduled_export_reads_back_and_keeps_one_batch_per_day(spark, tiny, wo
         "n > 1"
     ).count() == 0
     assert spark.read.parquet(f"{workdir}/summary").count() > 0
-    assert spark.read.parquet(f"{workdir}/issues").columns == ["run_id", "keyword", "idx", "link", "issue", "run_date"]
+    found = crawl.Crawl(spark, tiny).assembled
+    want = rows(extraction_issues(found))
+    assert want and rows(store.read_issues(spark, workdir).drop("run_date")) == want
+
+
+def test_a_rerun_without_issues_clears_the_old_ones(spark, tiny, workdir, monkeypatch):
+    store.scheduled_run(spark, tiny, workdir)
+    monkeypatch.setattr(store.P, "extraction_issues", lambda assembled: extraction_issues(assembled).limit(0))
+    store.scheduled_run(spark, tiny, workdir)
+    assert store.read_issues(spark, workdir).count() == 0
 
 
 def test_rerun_replaces_only_its_partitions_and_clears_empty_batches(spark, workdir):
