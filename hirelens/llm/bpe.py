@@ -17,6 +17,7 @@ from array import array
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,12 @@ from pyspark.sql import functions as F
 
 from hirelens.session import ship_package
 
-WORDS_KEPT = 400_000
+# Memory that words, parts of texts and token pairs seen before may take in a task, in bytes.
+KEPT = 96 << 20
+# What an entry of these tables takes beside its own characters and tokens.
+ENTRY = 200
+# Characters of text that are taken apart at once.
+AT_ONCE = 4 << 20
 # How GPT-2 style byte-level tokenizers cut a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The same cuts in the quicker standard library, for texts without the characters below.
@@ -72,7 +78,7 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes texts; keeps the words it has seen, up to a fixed number."""
+    """Encodes texts; keeps what it has seen, in bounded memory."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.v = vocabulary
@@ -86,6 +92,7 @@ class Encoder:
         self.known: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
         self.adjoin: dict[int, bool] = {}
+        self.held = 0
         self.rims: tuple[dict, dict] = ({}, {})
         marks = sorted(vocabulary.special, key=len, reverse=True)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, marks)) + ")") if marks else None
@@ -121,7 +128,7 @@ class Encoder:
                     i += 1
                 else:
                     j += 1
-            if len(self.adjoin) >= 4 * WORDS_KEPT:
+            if len(self.adjoin) * ENTRY > KEPT // 2:
                 self.adjoin.clear()
             self.adjoin[left << 32 | right] = known
         return known
@@ -170,8 +177,8 @@ class Encoder:
         are taken apart at spaces and each distinct part is cut into words once.
         Texts with runs of white space or special strings are cut as a whole.
         """
-        if len(self.known) > WORDS_KEPT or len(self.parts) > WORDS_KEPT:
-            self.known, self.parts = {}, {}
+        if self.held > KEPT // 2:
+            self.known, self.parts, self.held = {}, {}, 0
         rows = [(t or "").split(" ") for t in texts]
         rest = set().union(*[r[1:] for r in rows])
         fresh = rest.difference(self.parts)
@@ -184,7 +191,10 @@ class Encoder:
         cuts = {p: self.cut(" " + p) for p in fresh}
         firsts = {i: self.cut_marked(texts[i] or "") if i in whole else self.cut(r[0]) for i, r in enumerate(rows)}
         words = set().union(*cuts.values(), *firsts.values())
-        self.learn(words.difference(self.known))
+        words.difference_update(self.known)
+        # A character and the tokens it becomes take about eight bytes.
+        self.held += sum(ENTRY + 8 * len(w) for found in (words, fresh) for w in found)
+        self.learn(words)
         known, parts = self.known.__getitem__, self.parts
         for p, cut in cuts.items():
             parts[p] = b"".join(map(known, cut))
@@ -205,6 +215,18 @@ class Encoder:
         return [w for p in self.marks.split(text) for w in ([p] if p in special else self.cut(p))]
 
 
+def encoded(encoder: Encoder, texts: pa.Array) -> Iterator[bytes]:
+    """Token ids of each text of an Arrow column, some texts at a time."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text.as_py())
+        size += len(held[-1] or "")
+        if size > AT_ONCE or len(held) == 1024:
+            yield from encoder.encode_all(held)
+            held, size = [], 0
+    yield from encoder.encode_all(held)
+
+
 def encode(text: Column, tokenizer: str) -> Column:
     """Token ids (array of int) of a text column; null counts as empty.
 
@@ -216,58 +238,53 @@ def encode(text: Column, tokenizer: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(Vocabulary(tokenizer))
         for batch in batches:
-            ends, rows = [0], []
-            # A thousand texts at a time bound the memory of long ones.
-            for lo in range(0, len(batch), 1024):
-                for ids in encoder.encode_all(batch.slice(lo, 1024).to_pylist()):
-                    ends.append(ends[-1] + len(ids) // 4)
-                    rows.append(ids)
-            flat = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(rows))])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
+            rows = list(encoded(encoder, batch))
+            ends = np.cumsum([0, *(len(ids) // 4 for ids in rows)], dtype=np.int32)
+            flat = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(rows))])
+            yield pa.ListArray.from_arrays(pa.array(ends), flat)
 
     return F.arrow_udf(run, "array<int>")(text)
 
 
-def decode(ids: Column, tokenizer: str) -> Column:
+def decoded(vocabulary: Vocabulary, ids: np.ndarray) -> str:
     """The text that token ids stand for; bytes that are no valid UTF-8 become U+FFFD."""
+    return b"".join(map(vocabulary.text.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
+def decode(ids: Column, tokenizer: str) -> Column:
+    """The text of a column of token ids; null counts as no ids."""
     ship_package()
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        text = Vocabulary(tokenizer).text
+        vocabulary = Vocabulary(tokenizer)
         for batch in batches:
-            yield pa.array(
-                [
-                    b"".join([text[i] for i in row or ()]).decode("utf-8", "replace")
-                    for row in _rows(batch)
-                ],
-                pa.string(),
-            )
+            flat, ends = batch.values.to_numpy(), batch.offsets.to_numpy()
+            yield pa.array([decoded(vocabulary, flat[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
 
     return F.arrow_udf(run, "string")(ids)
 
 
-def ids_digest(ids: Column) -> Column:
-    """SHA-256 of token ids written as little-endian unsigned 32-bit integers, in hex."""
+def round_trip(text: Column, tokenizer: str) -> Column:
+    """Number of tokens of a text, and digests of its token ids and of the text decoded from them.
+
+    Ids are digested as little-endian unsigned 32-bit integers, the decoded text
+    in UTF-8, both by SHA-256 in hex. One step does it all, so that neither ids
+    nor decoded texts travel.
+    """
     ship_package()
+    kind = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = Vocabulary(tokenizer)
+        encoder, digest = Encoder(vocabulary), lambda data: hashlib.sha256(data).hexdigest()
         for batch in batches:
-            yield pa.array(
-                [hashlib.sha256(row.astype("<u4").tobytes()).hexdigest() for row in _arrays(batch)],
-                pa.string(),
-            )
-
-    return F.arrow_udf(run, "string")(ids)
-
-
-def _arrays(column):
-    """Rows of a list column as numpy arrays."""
-    flat, ends = column.values.to_numpy(), column.offsets.to_numpy()
-    return (flat[a:b] for a, b in zip(ends, ends[1:]))
-
+            rows = []
+            for ids in encoded(encoder, batch):
+                ids = np.frombuffer(ids, np.int32)
+                rows.append((len(ids), digest(ids.astype("<u4")), digest(decoded(vocabulary, ids).encode())))
+            yield pa.array([dict(zip(kind.names, r)) for r in rows], kind)
 
-def _rows(column):
-    return (row.tolist() for row in _arrays(column))
+    return F.arrow_udf(run, "n_tokens long, ids_sha256 string, decoded_sha256 string")(text)
 
 
 def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -279,14 +296,5 @@ def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as f:
         tokenizer = f.read()
-    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    encoded = documents.select("doc_id", encode(F.col("text"), tokenizer).alias("ids"))
-    decoded = encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest(F.col("ids")).alias("ids_sha256"),
-        decode(F.col("ids"), tokenizer).alias("decoded"),
-    )
-    return decoded.select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")
-    )
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return documents.select("doc_id", round_trip(F.col("text"), tokenizer).alias("r")).select("doc_id", "r.*")

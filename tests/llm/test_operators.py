@@ -5,6 +5,7 @@ All texts and vectors here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -13,13 +14,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hirelens.llm.bpe import Encoder, Vocabulary, decode, encode
+from hirelens.llm import bpe
+from hirelens.llm.bpe import Encoder, Vocabulary, decode, encode, round_trip
 from hirelens.llm.decontamination import contamination
 from hirelens.llm.jaccard import similar_texts
 from hirelens.llm.language import identify_languages
 from hirelens.llm.near_vectors import near_vectors
 from hirelens.llm.quality import score_quality
-from hirelens.llm.sharding import shard_by_size
+from hirelens.llm.sharding import shard_by_size, smallest_capacity
 from hirelens.llm.substring_dedup import remove_repeats
 from hirelens.llm.token_counts import PieceCounter, read_pieces
 from hirelens.llm.toxicity import Lexicon, score_toxicity
@@ -61,6 +63,22 @@ def test_decoding_returns_the_text(spark, tokenizer):
     assert all(r["back"] == (r["text"] or "") for r in rows)
 
 
+def test_digests_match_the_tokenizer_in_little_memory(spark, tokenizer, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(bpe, "KEPT", 20_000)
+    monkeypatch.setattr(bpe, "AT_ONCE", 300)
+    texts = [*ODD, *(" ".join(words(s, 40)) for s in range(60)), "a<|endoftext|> b"]
+    model, sha = Tokenizer.from_str(tokenizer), lambda data: hashlib.sha256(data).hexdigest()
+    want = []
+    for e in model.encode_batch([t or "" for t in texts], add_special_tokens=False):
+        back = model.decode(e.ids, skip_special_tokens=False)
+        want.append((len(e.ids), sha(np.array(e.ids, "<u4").tobytes()), sha(back.encode())))
+    rows = table(spark, texts).select("doc_id", round_trip(F.col("text"), tokenizer).alias("r")).orderBy("doc_id")
+    assert [tuple(r["r"]) for r in rows.collect()] == want
+    assert table(spark, texts).where("doc_id < 0").select(round_trip(F.col("text"), tokenizer)).count() == 0
+
+
 def test_repeated_passage_goes_from_later_texts_only(spark):
     passage = " ".join(words(0, 60))
     around = [" ".join(words(s, 40)) for s in range(1, 5)]
@@ -122,6 +140,32 @@ def test_shards_are_even_and_keep_equal_texts(spark):
         assert slots == list(range(len(slots)))
 
 
+def cuts_of(sizes: list[int], capacity: int) -> int:
+    """Shards that a greedy cut fills with this capacity."""
+    shards, room = 0, 0
+    for size in sizes:
+        if size > room:
+            shards, room = shards + 1, capacity
+        room -= size
+    return shards
+
+
+@pytest.mark.parametrize("groups,shards", [(1, 1), (1, 4), (3, 1), (4, 4), (7, 3), (20, 6), (20, 16)])
+def test_capacity_is_the_smallest(spark, groups, shards):
+    draw = random.Random(groups * shards)
+    sizes = [draw.randint(1, 90) for _ in range(groups)]
+    ends = [sum(sizes[: i + 1]) for i in range(groups)]
+    cuts = smallest_capacity(spark.createDataFrame([(e,) for e in ends], "end long"), ends[-1], max(sizes), shards)
+    least = next(c for c in range(max(sizes), ends[-1] + 1) if cuts_of(sizes, c) <= shards)
+    assert cuts[-1] == ends[-1] and len(cuts) <= shards and set(cuts) <= set(ends)
+    assert max(b - a for a, b in zip([0, *cuts], cuts)) == least
+
+
+def test_as_many_shards_as_texts(spark):
+    rows = shard_by_size(table(spark, ["a", "bb", "c" * 9, "d" * 40]), 4).collect()
+    assert sorted(r["shard"] for r in rows) == [0, 1, 2, 3]
+
+
 def test_a_text_with_very_many_copies_leaves_no_shard_empty(spark):
     texts = ["same text"] * 900 + ["other text"] * 500 + [" ".join(words(s, 3)) for s in range(800)]
     for n in (8, 16):
@@ -205,8 +249,8 @@ def test_languages_of_one_family_are_told_apart(spark):
             texts.append(" ".join(draw.choice(common.split()) for _ in range(30)))
             names.append(name)
     known = spark.createDataFrame([(i, n) for i, n in enumerate(names) if i % 4], "doc_id long, label string")
-    rows = identify_languages(table(spark, [*texts, None, "", "12 !"]), known).orderBy("doc_id").collect()
-    assert [r["lang_pred"] for r in rows] == names + ["und"] * 3
+    rows = identify_languages(table(spark, [*texts, None, "", "12 !", "½ ²"]), known).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in rows] == names + ["und"] * 4
 
 
 def test_empty_tables_give_empty_results(spark):
