@@ -24,7 +24,7 @@ from hirelens.llm.words import WordHasher, mix
 from hirelens.session import ship_package
 
 MIN_WORDS = 25
-REACH = 2
+REACH = 4
 # Every ASCII byte but letters and digits parts words.
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 
@@ -56,7 +56,7 @@ def text_units(documents: DataFrame) -> DataFrame:
                 if not len(words):
                     continue
                 cuts = np.append(chunk_starts(words), len(words))
-                lo, hi = (cuts[:-2], cuts[2:]) if len(cuts) > 2 else (cuts[:-1], cuts[1:])
+                lo, hi = cuts[:-1], cuts[1:]
                 digest = hasher.spans(words, lo, hi).view(np.int64)
                 parts.append((digest, lo, hi))
                 ids.append(doc_id)
