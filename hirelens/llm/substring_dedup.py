@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,9 +76,12 @@ def text_units(documents: DataFrame) -> DataFrame:
     )
 
 
-def surroundings(documents: DataFrame, repeated: DataFrame) -> DataFrame:
+def surroundings(dealt: DataFrame, repeated: DataFrame) -> DataFrame:
     """The words before and after each repeated unit where it occurs first, as 32-bit hashes.
 
+    ``dealt`` holds whole documents (``row``) dealt out by id (``id``). It is joined and
+    read as it stands, so that Spark moves the texts once for this and the cutting.
+
     They reach past the neighbouring chunk and the words that decide where it
     ends: a text that matches further shares the next unit too.
     """
@@ -87,7 +91,10 @@ def surroundings(documents: DataFrame, repeated: DataFrame) -> DataFrame:
         hasher = WordHasher(SEPARATORS)
         for batch in batches:
             rows = []
-            for text, units in zip(batch.column("text").cast(pa.binary()), batch.column("units").to_pylist()):
+            texts = pc.struct_field(batch.column("row"), "text").cast(pa.binary())
+            for text, units in zip(texts, batch.column("units").to_pylist()):
+                if not units or not text.is_valid:
+                    continue
                 words = hasher(text.as_py())[0]
                 cuts, short = np.append(chunk_starts(words), len(words)), words.astype(np.uint32)
                 for u in held_units(hasher, words, units):
@@ -98,12 +105,12 @@ def surroundings(documents: DataFrame, repeated: DataFrame) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), ["digest", "before", "after"])
 
-    units = repeated.groupBy("first.doc_id").agg(F.collect_list(F.struct("digest", "first.lo", "first.hi")).alias("units"))
+    units = repeated.groupBy(F.col("first.doc_id").alias("id")).agg(
+        F.collect_list(F.struct("digest", "first.lo", "first.hi")).alias("units")
+    )
     return (
-        documents.where("text is not null")
-        .select(F.col("doc_id").cast("long"), "text")
-        .join(units, "doc_id")
-        .select("text", "units")
+        dealt.join(units, "id", "left")
+        .select("row", "units")
         .mapInArrow(run, "digest long, before binary, after binary")
         .dropDuplicates(["digest"])
     )
@@ -196,17 +203,19 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         .where("n > 1")
         .select("digest", "first")
     )
+    # Packed in one column, the documents may have columns of any name.
+    packed = documents.select(
+        F.col("doc_id").cast("long").alias("id"), F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")
+    )
+    dealt = packed.repartition("id")
     places = (
         text_units(documents)
-        .join(repeated.join(surroundings(documents, repeated), "digest", "left"), "digest")
+        .join(repeated.join(surroundings(dealt, repeated), "digest", "left"), "digest")
         .where("struct(doc_id, lo, hi) > first")
-        .groupBy("doc_id")
+        .groupBy(F.col("doc_id").alias("id"))
         .agg(F.collect_list(F.struct("digest", "lo", "hi", "before", "after")).alias("units"))
     )
-    # Packed in one column, the documents may have columns of any name.
-    packed = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
-    joined = packed.join(places, F.col("row.doc_id") == F.col("doc_id"), "left")
-    done = joined.select("row", _cut(min_words)(F.col("row.text"), F.col("units")).alias("cut"))
+    done = dealt.join(places, "id", "left").select("row", _cut(min_words)(F.col("row.text"), F.col("units")).alias("cut"))
     same = [c for c in documents.columns if c != "removed"]
     return done.select(
         *[F.col("cut.text" if c == "text" else f"row.`{c}`").alias(c) for c in same], F.col("cut.removed")
@@ -215,7 +224,7 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
 def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one holds, with what was cut and from where."""
-    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     return remove_repeats(documents).select(
         "doc_id", "text", "removed", (F.size("removed") > 0).alias("repeats")
     )
