@@ -13,10 +13,13 @@ def plain_words(text: Column) -> Column:
 
 def word_runs(words: Column, n: int) -> Column:
     """Hashes of the distinct runs of ``n`` words; a shorter text is one run, one without words has none."""
-    parts = F.split(words, " ")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(parts) - n + 1, F.lit(1)))
-    runs = F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(parts, i, n), " ")))
-    return F.when(words != "", F.array_distinct(runs)).otherwise(F.array().cast("array<long>"))
+
+    def runs(parts: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(parts) - n + 1, F.lit(1)))
+        return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(parts, i, n), " "))))
+
+    # As the item of an array, the words are split once and not again for every run.
+    return F.flatten(F.transform(F.array(F.split(F.nullif(words, F.lit("")), " ")), lambda p: F.coalesce(runs(p), F.array())))
 
 
 def jaccard(a: Column, b: Column) -> Column:
