@@ -30,21 +30,34 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the first document of each group that shares 80 % of its five-word runs."""
+    """Keeps the first document of each group that shares 80 % of its five-word runs.
+
+    Of repeated rows, equal in ``doc_id`` and text, one stays. Rows without an id all stay.
+    """
     configure(spark)
     others = similar_texts(docs, n=5, percent=80).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    left = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    # Repeated ids are few, so only their rows are moved.
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    single = left.join(repeated, "doc_id", "left_anti")
+    return single.unionByName(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cuts passages that an earlier document holds; a text with nothing else in it goes."""
+    """Cuts passages that an earlier document holds; a text with nothing else in it goes.
+
+    Null and empty texts stay as they are.
+    """
     configure(spark)
     left = remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
     return left.where("size(removed) = 0 or trim(text) <> ''").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that hold ten consecutive words of a benchmark item, or a whole shorter item."""
+    """Drops documents that hold ten consecutive words of a benchmark item, or a whole shorter item.
+
+    Null and empty texts hold none and stay.
+    """
     configure(spark)
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     held = find_windows(docs, items).select("doc_id").distinct()
@@ -52,7 +65,10 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each document, in the vocabulary that the folder TOKENIZER_DIR holds."""
+    """Token ids of each document, in the vocabulary that the folder TOKENIZER_DIR holds.
+
+    Null and empty texts get an empty list.
+    """
     configure(spark)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         ids = encode(F.col("text"), f.read())
