@@ -25,14 +25,40 @@ def words_of(text: Column) -> Column:
     return F.coalesce(F.array_remove(parts, ""), F.array().cast("array<string>"))
 
 
-def sent_whole(small: DataFrame) -> DataFrame:
+def sent_whole(small: DataFrame, small_rows: int) -> DataFrame:
     """``small`` marked for broadcast when its counted rows are few; else Spark plans the join."""
     small = kept(small)
-    return F.broadcast(small) if small.count() <= SMALL_ROWS else small
+    return F.broadcast(small) if small.count() <= small_rows else small
 
 
-def find_windows(documents: DataFrame, items: DataFrame, width: int = WINDOW) -> DataFrame:
-    """Places where a window of an item occurs in a document: ``doc_id``, ``start``, ``length``, ``item_id``."""
+def occurrences(texts: DataFrame, rarest: DataFrame, small_rows: int) -> DataFrame:
+    """Places in ``texts`` where a window of ``rarest`` occurs: ``doc_id``, ``start``, ``length``, ``window``.
+
+    Few windows go to every task, which compares them where it reads the text.
+    Many are joined with words and their places alone; what they find is then
+    compared with the texts, so that each text is moved once and not once per word.
+    """
+    rarest = kept(rarest)
+    few = rarest.count() <= small_rows
+    placed = texts.select("doc_id", *(["words"] if few else []), F.posexplode("words").alias("at", "word"))
+    found = (
+        placed.join(F.broadcast(rarest) if few else rarest, "word")
+        .withColumn("start", F.col("at") - F.col("offset"))
+        .where("start >= 0")
+        .drop("at", "word", "offset")
+    )
+    if not few:
+        found = found.distinct().join(texts, "doc_id")
+    same = "start + length <= size(words) and slice(words, start + 1, length) = window"
+    return found.where(same).select("doc_id", "start", "length", "window")
+
+
+def find_windows(documents: DataFrame, items: DataFrame, width: int = WINDOW, small_rows: int = SMALL_ROWS) -> DataFrame:
+    """Places where a window of an item occurs in a document: ``doc_id``, ``start``, ``length``, ``item_id``.
+
+    Tables of up to ``small_rows`` rows are broadcast; results don't depend on it.
+    Rows that share a ``doc_id`` count as one document that holds the windows of all.
+    """
     split = kept(items.where("item_id is not null").select("item_id", words_of(F.col("text")).alias("words")))
     size = F.size("words")
     windows = kept(
@@ -46,7 +72,7 @@ def find_windows(documents: DataFrame, items: DataFrame, width: int = WINDOW) ->
     )
     texts = documents.where("doc_id is not null").select("doc_id", words_of(F.col("text")).alias("words"))
     vocabulary = windows.select(F.explode("window").alias("word")).distinct()
-    counts = texts.select(F.explode("words").alias("word")).join(sent_whole(vocabulary), "word").groupBy("word").count()
+    counts = texts.select(F.explode("words").alias("word")).join(sent_whole(vocabulary, small_rows), "word").groupBy("word").count()
     # The rarest word of each distinct window; one that no document holds rules the window out.
     distinct = windows.select("window", "length").distinct()
     rarest = (
@@ -57,15 +83,8 @@ def find_windows(documents: DataFrame, items: DataFrame, width: int = WINDOW) ->
         .where("rare.count > 0")
         .select("window", "length", "rare.word", "rare.offset")
     )
-    places = (
-        texts.select("doc_id", "words", F.posexplode("words").alias("at", "word"))
-        .join(sent_whole(rarest), "word")
-        .withColumn("start", F.col("at") - F.col("offset"))
-        .where("start >= 0 and start + length <= size(words)")
-        .where("slice(words, start + 1, length) = window")
-        .select("doc_id", "start", "length", "window")
-    )
-    return places.join(sent_whole(windows.select("window", "item_id")), "window").select(
+    places = occurrences(texts, rarest, small_rows)
+    return places.join(sent_whole(windows.select("window", "item_id"), small_rows), "window").select(
         "doc_id", "start", "length", "item_id"
     )
 

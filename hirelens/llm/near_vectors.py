@@ -22,17 +22,19 @@ from hirelens.session import ship_package
 
 NEIGHBOURS = 256
 SAMPLE = 1000
-BITS = 60
+# Fewest bits of a key; crowded vectors get more.
+BITS = 64
 BLOCK = 2000
 
 
-def passes_for(sample: np.ndarray, count: int, cosine: float, missed: float = 0.002) -> int:
+def passes_for(sample: np.ndarray, count: int, cosine: float, missed: float = 0.002) -> tuple[int, int]:
     """Passes after which a pair just at ``cosine`` stays unseen with probability ``missed`` at most.
 
     Two such vectors are neighbours in a pass if their keys share enough leading
     bits to leave at most NEIGHBOURS of ``count`` vectors between them. How many
     bits that takes is read from the angles within ``sample``, for its most
-    crowded vector. Vectors that link with it do not count as a crowd.
+    crowded vector. Vectors that link with it do not count as a crowd. Returns
+    the passes and the bits that a key needs.
     """
     alike = sample @ sample.T
     same_side = np.where(alike >= cosine, 0, 1 - np.arccos(np.clip(alike, -1, 1)) / np.pi)
@@ -40,16 +42,17 @@ def passes_for(sample: np.ndarray, count: int, cosine: float, missed: float = 0.
     while sharing.sum(axis=1).max() * count > NEIGHBOURS * len(sample):
         bits, sharing = bits + 1, sharing * same_side
     together = (1 - math.acos(cosine) / math.pi) ** (bits + 1)
-    return max(4, math.ceil(math.log(missed) / math.log(1 - min(0.999, together))))
+    return max(4, math.ceil(math.log(missed) / math.log(1 - min(0.999, together)))), bits + 1
 
 
-def needed_passes(vectors: DataFrame, cosine: float) -> tuple[int, int]:
-    """Number of ``vectors``, and the passes that the most crowded length among them needs."""
+def needed_passes(vectors: DataFrame, cosine: float) -> tuple[int, int, int]:
+    """Number of ``vectors``, and the passes and bits that the most crowded length among them needs."""
     count, sample = vectors.count(), {}
     for row in vectors.orderBy(F.xxhash64("node"), "node").select("length", "embedding").take(SAMPLE):
         sample.setdefault(row["length"], []).append(row["embedding"])
     drawn = sum(map(len, sample.values()))
-    return count, max((passes_for(_unit(pa.array(rows)), count * len(rows) // drawn, cosine) for rows in sample.values()), default=4)
+    needs = [passes_for(_unit(pa.array(rows)), count * len(rows) // drawn, cosine) for rows in sample.values()]
+    return count, max((n for n, _ in needs), default=4), max((b for _, b in needs), default=1)
 
 
 def _unit(column) -> np.ndarray:
@@ -103,7 +106,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
         .agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("embedding"))
         .withColumn("length", F.size("embedding"))
     )
-    number, rounds = needed_passes(distinct, cosine)
+    number, rounds, needed = needed_passes(distinct, cosine)
+    bits = max(BITS, needed)
 
     def hashed(batches):
         planes = {}
@@ -111,12 +115,13 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
             for batch in table.combine_chunks().to_batches():
                 d = batch.column("length")[0].as_py()
                 if d not in planes:
-                    planes[d] = np.random.default_rng(d).standard_normal((d, rounds * BITS))
+                    planes[d] = np.random.default_rng(d).standard_normal((d, rounds * bits))
                 side = _unit(batch.column("embedding")) @ planes[d] > 0
-                bits = side.reshape(-1, rounds, BITS) @ (1 << np.arange(BITS, dtype=np.int64)[::-1])
-                ends = pa.array(np.arange(0, bits.size + 1, rounds, dtype=np.int32))
+                keys = np.packbits(side.reshape(-1, rounds, bits), axis=2)
+                flat = pa.Array.from_buffers(pa.binary(keys.shape[2]), len(batch) * rounds, [None, pa.py_buffer(keys)])
+                ends = pa.array(np.arange(0, len(flat) + 1, rounds, dtype=np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c) for c in ("node", "length", "embedding")), pa.ListArray.from_arrays(ends, pa.array(bits.ravel()))],
+                    [*(batch.column(c) for c in ("node", "length", "embedding")), pa.ListArray.from_arrays(ends, flat.cast(pa.binary()))],
                     ["node", "length", "embedding", "keys"],
                 )
 
@@ -124,7 +129,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     keyed = (
         distinct.select("node", "length", "embedding")
         .sortWithinPartitions("length")
-        .mapInArrow(hashed, f"node long, length int, embedding {kind}, keys array<long>")
+        .mapInArrow(hashed, f"node long, length int, embedding {kind}, keys array<binary>")
         .select("node", "length", "embedding", F.posexplode("keys").alias("round", "at"))
     )
     order = ["length", "round", "at", "node"]

@@ -169,23 +169,26 @@ def count_terms(sample: DataFrame) -> DataFrame:
     )
 
 
-def choose_terms(counts: dict[str, int]) -> list[str]:
-    """Drops beginnings that one longer term explains, and terms that a kept beginning covers."""
+def choose_terms(counts: dict[str, int], most: int = MOST_TERMS) -> list[str]:
+    """Drops beginnings that one longer term explains, and terms that a kept beginning covers.
+
+    The ``most`` terms that most toxic texts hold are returned.
+    """
     best: Counter = Counter()
     for term, n in counts.items():
         word = term.rstrip("*")
         for k in range(SHORTEST, len(word) + (word == term)):
             best[word[:k] + "*"] = max(best[word[:k] + "*"], n)
-    kept: list[str] = []
+    kept: dict[str, None] = {}
     for term in sorted(counts, key=lambda t: (len(t.rstrip("*")), t)):
         word = term.rstrip("*")
         covered = any(word[:k] + "*" in kept for k in range(SHORTEST, len(word) + 1))
         if not covered and (word == term or best[term] < 0.8 * counts[term]):
-            kept.append(term)
-    return sorted(kept, key=lambda t: (-counts[t], t))[:MOST_TERMS]
+            kept[term] = None
+    return sorted(kept, key=lambda t: (-counts[t], t))[:most]
 
 
-def learn_lexicon(sample: DataFrame) -> dict[tuple[str, int, bool], float]:
+def learn_lexicon(sample: DataFrame, most_terms: int = MOST_TERMS) -> dict[tuple[str, int, bool], float]:
     """Terms and the chance that a text is toxic which holds them in each way of use."""
     sample = sample.where("label in (0, 1)").dropDuplicates(["text", "label"])
     totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
@@ -194,8 +197,8 @@ def learn_lexicon(sample: DataFrame) -> dict[tuple[str, int, bool], float]:
     # As many contexts as independent texts would show, or nearly half of that.
     varied = F.bit_count("contexts") >= F.greatest(F.lit(LEAST_TEXTS), 0.4 * 63 * (1 - F.exp(-F.col("toxic") / 63)))
     found = count_terms(sample).where((F.col("toxic") >= least) & clear & varied)
-    ranked = found.orderBy(F.desc("toxic"), "term").limit(40 * MOST_TERMS).collect()
-    terms = choose_terms({r["term"]: r["toxic"] for r in ranked})
+    ranked = found.orderBy(F.desc("toxic"), "term").limit(40 * most_terms).collect()
+    terms = choose_terms({r["term"]: r["toxic"] for r in ranked}, most_terms)
     if not terms:
         return {}
 
@@ -230,15 +233,19 @@ def learn_lexicon(sample: DataFrame) -> dict[tuple[str, int, bool], float]:
     }
 
 
-def score_toxicity(documents: DataFrame, training: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def score_toxicity(
+    documents: DataFrame, training: DataFrame, sample: int = SAMPLE, most_terms: int = MOST_TERMS
+) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``terms``, the lexicon entries found.
 
     The lexicon is learnt from ``training`` (``doc_id``, ``label`` 1 for toxic),
-    with about ``sample`` texts of each label. Finds add up as independent
+    with about ``sample`` texts of each label. It keeps the ``most_terms`` terms
+    that most toxic texts hold, picked from 40 times as many words and
+    beginnings; raise it for languages or lists with more. Finds add up as independent
     signs. Null and empty texts, and all texts if nothing was learnt, score 0.
     """
     ship_package()
-    weights = learn_lexicon(training_texts(documents, training, sample))
+    weights = learn_lexicon(training_texts(documents, training, sample), most_terms)
     terms = list(dict.fromkeys(t for t, _, _ in weights))
 
     def run(batches):

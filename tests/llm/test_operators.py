@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from hirelens.llm import bpe
 from hirelens.llm.bpe import Encoder, Vocabulary, decode, encode, round_trip
-from hirelens.llm.decontamination import contamination
+from hirelens.llm.decontamination import contamination, find_windows, occurrences, words_of
 from hirelens.llm.jaccard import similar_texts
 from hirelens.llm.language import identify_languages
-from hirelens.llm.near_vectors import near_vectors
+from hirelens.llm.near_vectors import near_vectors, passes_for
 from hirelens.llm.quality import score_quality
 from hirelens.llm.sharding import shard_by_size, smallest_capacity
 from hirelens.llm.substring_dedup import remove_repeats
@@ -129,6 +129,28 @@ def test_benchmark_windows_match_brute_force(spark):
     assert [r["n_words"] for r in rows] == [count(t) for t in texts]
 
 
+def test_windows_are_the_same_however_many_there_are(spark):
+    pool = words(8, 30)
+    draw = random.Random(8)
+    text = lambda n: " ".join(draw.choice(pool) for _ in range(n))
+    long = [text(400) for _ in range(4)]
+    items = [*(" ".join(t.split()[k : k + 15]) for t in long for k in (0, 90, 385)), text(12), pool[0], "", None]
+    items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    # The last two rows share an id.
+    docs = table(spark, [*long, text(50), *ODD]).union(table(spark, [long[3]]).selectExpr("3L", "text", "_units", "node"))
+    few, many = find_windows(docs, items), find_windows(docs, items, small_rows=0)
+    assert set(few.collect()) == set(many.collect()) and few.count() > 50
+
+    distinct = items.where("text <> ''").select(words_of(F.col("text")).alias("window"))
+    rarest = distinct.selectExpr("window", "size(window) AS length", "window[0] AS word", "0 AS offset")
+    texts = docs.select("doc_id", words_of(F.col("text")).alias("words"))
+    plan = occurrences(texts, rarest, 0)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    nodes = [n for n in plan.split("\n\n") if "hashpartitioning(word#" in n]
+    assert nodes and not any("words#" in n for n in nodes)
+
+
 def test_shards_are_even_and_keep_equal_texts(spark):
     texts = ["same text"] * 40 + [" ".join(words(s, 5 + s % 9)) for s in range(300)]
     rows = shard_by_size(table(spark, texts), 4).collect()
@@ -206,6 +228,14 @@ def test_near_vectors_are_found_in_a_dense_cluster(spark):
     assert got.where("component_id = vec_id - 9000").count() >= 995
 
 
+def test_keys_grow_with_the_crowd():
+    draw = np.random.default_rng(2)
+    near = 3 * np.eye(50)[0] + 0.2 * draw.standard_normal((200, 50))
+    near /= np.linalg.norm(near, axis=1, keepdims=True)
+    (few, short), (many, long) = (passes_for(near, n, 0.99) for n in (10**4, 10**10))
+    assert few < many and short < 64 < long
+
+
 def test_token_counts_match_the_unigram_model():
     from tokenizers import Tokenizer, models
 
