@@ -22,9 +22,12 @@ Spark runs it per Arrow batch inside :mod:`hirelens.operators.pages`.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from html.parser import HTMLParser
 
+from hirelens.functions.names import WHITE_SPACE
+
 # Default class attribute of a criteria <span> (level, type, function, industry).
 CRITERIA_CLASS = "description__job-criteria-text description__job-criteria-text--criteria"
 # Default class attribute of the element holding the posting description.
@@ -284,3 +287,45 @@ def parse_layout(html: str | None) -> dict:
     walker.finish()
     title = walker.title.text() if walker.title is not None else None
     return {"title": title} | {field: list(found) for field, found in walker.layouts.items()}
+
+
+class _ProseWalker(_PageWalker):
+    """Joins the description's text with a space for every tag and comment in it."""
+
+    def __init__(self):
+        super().__init__(True, CRITERIA_CLASS, DESCRIPTION_CLASS)
+        self.prose: list[str] = []
+
+    def _flush(self):
+        if self.desc_depth >= 0 and self._string_kind() == "text":
+            self.prose += self.pending
+        super()._flush()
+
+    def _gap(self, inside: bool) -> None:
+        if inside and self.desc_depth >= 0:
+            self.prose.append(" ")
+
+    def _other_node(self):
+        super()._other_node()
+        self._gap(True)
+
+    def _start(self, tag, attrs):
+        inside = self.desc_depth >= 0
+        super()._start(tag, attrs)
+        self._gap(inside)
+
+    def handle_endtag(self, tag):
+        super().handle_endtag(tag)
+        self._gap(True)
+
+
+def parse_prose(html: str | None) -> dict:
+    """A page's title and its description as running text, with single spaces; None without one."""
+    walker = _ProseWalker()
+    if html:
+        walker.feed(html)
+    walker.finish()
+    return {
+        "title": walker.title.text() if walker.title is not None else None,
+        "description": None if walker.blocks is None else re.sub(WHITE_SPACE, " ", "".join(walker.prose)),
+    }

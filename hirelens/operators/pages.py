@@ -84,6 +84,42 @@ def parse_layouts(captures: DataFrame) -> DataFrame:
     return selected.mapInPandas(walk, schema)
 
 
+def parse_presence(captures: DataFrame) -> DataFrame:
+    """Per posting page its title, whether the page is blank, and whether it shows a posting.
+
+    Criteria or a description element show one.
+    """
+    ship_package()
+
+    def walk(batches):
+        for pdf in batches:
+            parsed = [markup.parse_page(h) for h in pdf["html"]]
+            out = pdf[_META].copy()
+            out["title"] = [p["title"] for p in parsed]
+            out["is_blank"] = [not h for h in pdf["html"]]
+            out["has_posting"] = [p["criteria"] is not None or p["blocks"] is not None for p in parsed]
+            yield out
+
+    flags = [T.StructField(f, T.BooleanType()) for f in ("is_blank", "has_posting")]
+    schema = T.StructType([*schemas.SEARCH_PAGE.fields[: len(_META) + 1], *flags])
+    return captures.where(F.col("kind") == "detail").select(*_META, "html").mapInPandas(walk, schema)
+
+
+def parse_prose(captures: DataFrame) -> DataFrame:
+    """Title and description of each posting page, as running text."""
+    ship_package()
+
+    def walk(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            parsed = pd.DataFrame([markup.parse_prose(h) for h in pdf["html"]], columns=["title", "description"])
+            yield pd.concat([pdf[_META].reset_index(drop=True), parsed], axis=1)
+
+    schema = T.StructType([*schemas.SEARCH_PAGE.fields[: len(_META) + 1], T.StructField("description", T.StringType())])
+    return captures.where(F.col("kind") == "detail").select(*_META, "html").mapInPandas(walk, schema)
+
+
 def parse_titles(captures: DataFrame) -> DataFrame:
     """Parses every capture's title, for wall checks over both kinds."""
     ship_package()

@@ -42,6 +42,12 @@ def load_legacy_exports(
     return loaded_exports(spark, tables_dir)
 
 
+def salvage_broken_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete records of archived exports that are damaged or cut off, up to the first error in each."""
+    validated = exports.validate_exports(tables.read_export_files(spark, tables_dir))
+    return exports.explode_records(exports.salvage_records(validated)).select(*LEGACY_COLUMNS)
+
+
 def _clean_files(loaded: DataFrame) -> DataFrame:
     scope = ["path"]
     df = loaded.repartition(*scope)

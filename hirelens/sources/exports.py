@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from hirelens.session import ship_package
 
 # Last path segment of an export: job-run-{YYYYMMDD}-{keyword}.json
 EXPORT_NAME_PATTERN = r"^job-run-([0-9]{8})-(.*)\.json$"
+JSON_SPACE = re.compile("[ \\t\\n\\r]*")
 ENTRY = T.StructType([T.StructField("key", T.StringType()), *schemas.RECORD.fields])
 EXPORT_READ = T.StructType(
     [
@@ -69,13 +71,55 @@ def read_body(body: str) -> tuple[str, list[dict]]:
         return "null", []
     if not isinstance(value, dict):
         return "invalid", []
-    entries = [
-        {"key": _text(key)} | {f: _text(r.get(f)) if isinstance(r, dict) else None for f in schemas.RECORD_FIELDS}
-        for key, r in value.items()
-    ]
+    entries = [_entry(key, r) for key, r in value.items()]
     return ("ok" if entries else "empty"), entries
 
 
+def _entry(key: str, record) -> dict:
+    fields = {f: _text(record.get(f)) if isinstance(record, dict) else None for f in schemas.RECORD_FIELDS}
+    return {"key": _text(key)} | fields
+
+
+def complete_entries(body: str) -> list[dict]:
+    """Entries of a damaged export that are complete objects before its first error or its end.
+
+    Keys must be whole numbers of up to 18 digits; of equal numbers the last counts.
+    """
+    decoder, found = json.JSONDecoder(parse_constant=_refuse), {}
+    at = JSON_SPACE.match(body).end()
+    opening = "{"
+    try:
+        while body[at : at + 1] == opening:
+            at = JSON_SPACE.match(body, at + 1).end()
+            if body[at : at + 1] != '"':
+                break
+            key, at = decoder.raw_decode(body, at)
+            at = JSON_SPACE.match(body, at).end()
+            if body[at : at + 1] != ":":
+                break
+            value, at = decoder.raw_decode(body, JSON_SPACE.match(body, at + 1).end())
+            if isinstance(value, dict) and re.fullmatch("[0-9]{1,18}", key):
+                found[int(key)] = value
+            at, opening = JSON_SPACE.match(body, at).end(), ","
+    except (ValueError, RecursionError):
+        pass
+    return [_entry(str(idx), record) for idx, record in found.items()]
+
+
+def salvage_records(validated: DataFrame) -> DataFrame:
+    """``validated`` exports that are damaged, with the ``records`` that can still be read."""
+    ship_package()
+
+    def salvage(bodies):
+        import pyarrow as pa
+
+        entry = pa.struct([(name, pa.string()) for name in ENTRY.names])
+        return pa.array([complete_entries(b or "") for b in bodies.to_pylist()], pa.list_(entry))
+
+    damaged = validated.where(F.col("status") == "invalid")
+    return damaged.withColumn("records", F.arrow_udf(salvage, T.ArrayType(ENTRY))(F.col("body")))
+
+
 def validate_exports(files: DataFrame) -> DataFrame:
     """Per file: status null, empty, invalid or ok; record count; date and keyword from the name.
 

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from hirelens.plans import legacy
-from hirelens.sources.exports import read_body
+from hirelens.sources.exports import complete_entries, read_body
 
 NAME = re.compile(r"^job-run-([0-9]{8})-(.*)\.json$")
 FIELDS = ["job_id", "company", "job_title", "level", "job_type", "industry1", "industry2",
@@ -91,3 +91,29 @@ def test_invalid_files_are_set_aside(spark, data_root, workdir):
     files = legacy.legacy_export_validation(spark, tables_dir, f"{workdir}/aside").collect()
     aside = spark.read.parquet(f"{workdir}/aside").select("path").collect()
     assert {r.path for r in aside} == {r.path for r in files if r.status == "invalid"} != set()
+
+
+def test_damaged_exports_give_their_complete_records(spark, data_root):
+    # Records made up for the test, cut off at every place.
+    records = {"0": {"job_id": "1", "company": 'A "}, {" \\ é'}, "x": {"job_id": "2"}, "7": 5, "12": {"job_id": None}, "012": {"job_id": "3"}}
+    parts = [f' {json.dumps(k)} : {json.dumps(r)}' for k, r in records.items()]
+    body, ends = " {" + ",".join(parts) + "}", []
+    for n in range(1, len(parts) + 1):
+        ends.append(len(" {" + ",".join(parts[:n])))
+    for cut in range(len(body) + 1):
+        want = {}
+        for end, (key, record) in zip(ends, records.items()):
+            if cut >= end and isinstance(record, dict) and key.isdecimal():
+                want[int(key)] = record.get("job_id")
+        assert {int(e["key"]): e["job_id"] for e in complete_entries(body[:cut])} == want
+    first = '{"0":{"job_id":"1"}'
+    for tail in ("} x", ",}", ",,", ',"1":{"a":NaN}}', ',"1":{"a":\'b\'}}', ' "1":{}}', ',"1" {}}', ",1:{}}"):
+        assert [e["key"] for e in complete_entries(first + tail)] == ["0"]
+    assert complete_entries("[{}]") == complete_entries("") == complete_entries("x{") == []
+
+    for sf in ("sf0.01", "odd"):
+        tables_dir = str(data_root / sf)
+        saved = legacy.salvage_broken_exports(spark, tables_dir).collect()
+        status, _ = expected(tables_dir)
+        assert len({(r.path, r.idx) for r in saved}) == len(saved)
+        assert all(status[r.path][0] == "invalid" and r.run_date == status[r.path][2] for r in saved)
