@@ -73,3 +73,13 @@ def test_unclosed_tags_and_stray_end_tags():
 def test_empty_page():
     got = markup.parse_page("")
     assert got["title"] is None and got["hrefs"] == [] and got["blocks"] is None
+
+
+def test_usual_pages_are_read_without_the_full_parser():
+    html = "<!DOCTYPE html>" + page(
+        "<script>var p='</p>';</script><!-- card --><h1>Analyst</h1><img src=\"/x.png\"/>"
+        f'<span class="{CRIT}">Full-time</span><div class="{DESC}"><p>R&amp;D</p><br>tail</div>'
+    )
+    rules = True, frozenset([CRIT]), frozenset([DESC])
+    assert markup._read_plain(html, *rules) == markup._read_fully(html, *rules)
+    assert markup._read_plain(html + "<P>", *rules) is None
