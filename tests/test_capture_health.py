@@ -83,3 +83,16 @@ def test_page_files_come_back_unchanged(spark, tmp_path):
     got = import_page_files(spark, str(tmp_path)).orderBy("run_id")
     assert [(r.url, r.html) for r in got.collect()] == list(pages.values())
     assert [r[0] for r in got.select(F.unix_micros("captured_at") % 1_000_000).collect()] == [0, 1, 2]
+
+
+def test_page_files_are_found_whatever_their_name_and_depth(spark, tmp_path):
+    # Made-up pages; Spark's own readers skip names that begin with '_' or '.'.
+    names = ["_a.html", ".b.html", "c d%20é.html"]
+    (tmp_path / "list").mkdir()
+    for i, name in enumerate(names):
+        folder = tmp_path.joinpath("pages", *["_deep"] * i)
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(f"page {i}")
+    (tmp_path / "list" / "1.json").write_text("\n".join(json.dumps({"file": n, "run_id": i}) for i, n in enumerate(names)))
+    got = import_page_files(spark, str(tmp_path)).orderBy("run_id").collect()
+    assert [r.html for r in got] == ["page 0", "page 1", "page 2"]
