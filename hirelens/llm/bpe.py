@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from hirelens.session import ship_package
 
-# Memory that words, parts of texts and token pairs seen before may take in a task, in bytes.
+# Memory that parts of texts seen before may take in a task, in bytes, and half of it for token pairs.
 KEPT = 96 << 20
 # What an entry of these tables takes beside its own characters and tokens.
 ENTRY = 200
@@ -89,7 +89,6 @@ class Encoder:
         for token, i in vocabulary.ids.items():
             self.matches.add_word(token.decode("latin-1"), (i, len(token)))
         self.matches.make_automaton()
-        self.known: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
         self.adjoin: dict[int, bool] = {}
         self.held = 0
@@ -133,15 +132,16 @@ class Encoder:
             self.adjoin[left << 32 | right] = known
         return known
 
-    def learn(self, words: set[str]) -> None:
-        """Encodes words not seen before in one walk over their trie."""
-        for mark in words & self.v.special.keys():
-            self.known[mark] = array("i", [self.v.special[mark]]).tobytes()
-        words = words - self.v.special.keys()
+    def learn(self, words: set[str]) -> dict[str, bytes]:
+        """Token ids of each word, encoding those not seen before in one walk over their trie."""
+        # A word that begins with a space is encoded like the part of a text that follows the space.
+        known = {w: self.parts[w[1:]] for w in words if w[0] == " " and w[1:] in self.parts}
+        known |= {mark: array("i", [self.v.special[mark]]).tobytes() for mark in words & self.v.special.keys()}
+        words = words - known.keys()
         adjoin, can, matches = self.adjoin, self.can_adjoin, self.matches.iter
         before, last, start = "", [-1], [0]
         # A byte is a character here, which keeps the order and the lengths of the bytes.
-        for word in sorted([w.encode().decode("latin-1") for w in words]):
+        for word in sorted([w if w.isascii() else w.encode().decode("latin-1") for w in words]):
             shared = 0
             for a, b in zip(before, word):
                 if a != b:
@@ -167,8 +167,9 @@ class Encoder:
                 out.append(last[at])
                 at = start[at]
             out.reverse()
-            self.known[word.encode("latin-1").decode()] = array("i", out).tobytes()
+            known[word if word.isascii() else word.encode("latin-1").decode()] = array("i", out).tobytes()
             before = word
+        return known
 
     def encode_all(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text, as 32-bit integers in the machine's byte order.
@@ -177,8 +178,6 @@ class Encoder:
         are taken apart at spaces and each distinct part is cut into words once.
         Texts with runs of white space or special strings are cut as a whole.
         """
-        if self.held > KEPT // 2:
-            self.known, self.parts, self.held = {}, {}, 0
         rows = [(t or "").split(" ") for t in texts]
         rest = set().union(*[r[1:] for r in rows])
         fresh = rest.difference(self.parts)
@@ -188,22 +187,28 @@ class Encoder:
             i for i, r in enumerate(rows)
             if not runs.isdisjoint(r) or any(s in (texts[i] or "") for s in self.v.special)
         }
-        cuts = {p: self.cut(" " + p) for p in fresh}
+        cuts = {p: [" " + p] if p.isalpha() else self.cut(" " + p) for p in fresh}
         firsts = {i: self.cut_marked(texts[i] or "") if i in whole else self.cut(r[0]) for i, r in enumerate(rows)}
         words = set().union(*cuts.values(), *firsts.values())
-        words.difference_update(self.known)
-        # A character and the tokens it becomes take about eight bytes.
-        self.held += sum(ENTRY + 8 * len(w) for found in (words, fresh) for w in found)
-        self.learn(words)
-        known, parts = self.known.__getitem__, self.parts
+        known, parts = self.learn(words).__getitem__, self.parts
+        if self.held > KEPT:
+            # What these texts hold as well is likely to come again.
+            parts = self.parts = {p: parts[p] for p in rest - fresh}
+            self.held = sum(map(self.size, parts))
         for p, cut in cuts.items():
             parts[p] = b"".join(map(known, cut))
+        self.held += sum(map(self.size, fresh))
         return [
             b"".join(map(known, firsts[i]))
             + (b"" if i in whole else b"".join(map(parts.__getitem__, r[1:])))
             for i, r in enumerate(rows)
         ]
 
+    @staticmethod
+    def size(part: str) -> int:
+        """Bytes that a part takes; a character and the tokens it becomes take about eight."""
+        return ENTRY + 8 * len(part)
+
     def cut(self, text: str) -> list[str]:
         return (self.plain_split if self.unusual.isdisjoint(text) else self.split)(text)
 

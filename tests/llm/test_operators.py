@@ -79,6 +79,15 @@ def test_digests_match_the_tokenizer_in_little_memory(spark, tokenizer, monkeypa
     assert table(spark, texts).where("doc_id < 0").select(round_trip(F.col("text"), tokenizer)).count() == 0
 
 
+def test_full_encoder_keeps_the_parts_of_its_last_texts(monkeypatch, tokenizer):
+    monkeypatch.setattr(bpe, "KEPT", 0)
+    encoder, texts, learnt = Encoder(Vocabulary(tokenizer)), ["one two, three", "one three four."], []
+    first = encoder.encode_all(texts)
+    monkeypatch.setattr(encoder, "learn", lambda words: learnt.extend(words) or Encoder.learn(encoder, words))
+    assert encoder.encode_all(texts) == first
+    assert learnt == ["one"]
+
+
 def test_repeated_passage_goes_from_later_texts_only(spark):
     passage = " ".join(words(0, 60))
     around = [" ".join(words(s, 40)) for s in range(1, 5)]
