@@ -19,7 +19,7 @@ def planned(df) -> str:
 
 def test_build_parses_each_kind_once_after_pushed_scan(spark, tiny):
     plan = planned(crawl.Crawl(spark, tiny).postings)
-    assert len(re.findall(r"MapInPandas", plan)) == 2
+    assert len(re.findall(r"MapInArrow", plan)) == 2
     for kind in ("search", "detail"):
         assert re.search(rf"PushedFilters: \[[^]]*LessThan\(attempt,3\)[^]]*EqualTo\(kind,{kind}\)", plan)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
@@ -32,7 +32,7 @@ def test_build_parses_each_kind_once_after_pushed_scan(spark, tiny):
 def test_multi_branch_jobs_read_parsed_pages_once(spark, tiny, query):
     plan = executed_plan(query(spark, tiny))
     # The parsed pages come from a checkpoint, so the final plan parses nothing.
-    assert "MapInPandas" not in plan
+    assert "MapInPandas" not in plan and "MapInArrow" not in plan
     assert "CartesianProduct" not in plan
 
 
