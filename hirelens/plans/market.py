@@ -8,11 +8,12 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hirelens import schemas
 from hirelens.functions import urls
-from hirelens.operators import pages
+from hirelens.operators import cleaning, pages
 from hirelens.plans.crawl import Crawl
 from hirelens.plans.discovery import undiscovered_postings
-from hirelens.plans.reports import global_dedup_report
+from hirelens.plans.reports import clean_whole_crawl
 from hirelens.session import shared_dir
 
 SKILLS = (
@@ -31,10 +32,13 @@ def usable(captures: DataFrame, parse) -> DataFrame:
 
 
 def job_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every job of the whole crawl, each once, with its page's ``description`` as running text."""
-    texts = usable(Crawl(spark, tables_dir).captures, pages.parse_prose)
-    texts = texts.select("run_id", F.col("url").alias("link"), "description")
-    return global_dedup_report(spark, tables_dir).join(texts, ["run_id", "link"], "left")
+    """Every job of the whole crawl, each once, with its page's ``description`` as running text.
+
+    The text is read together with the posting's fields, so each page is parsed once.
+    """
+    assembled = Crawl(spark, tables_dir, prose=True).assembled
+    jobs = clean_whole_crawl(assembled.select(*schemas.POSTING_COLUMNS, F.col("prose").alias("description")))
+    return jobs.select(*cleaning.report_columns(jobs).columns, "description")
 
 
 def asked_skills(text: Column, skills: Sequence[str]) -> Column:

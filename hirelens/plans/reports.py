@@ -241,11 +241,14 @@ def new_companies_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def clean_whole_crawl(built: DataFrame) -> DataFrame:
+    """Postings of all runs and keywords cleaned as one batch; further columns of ``built`` stay."""
+    return cleaning.clean_postings_large(built, [], ["run_id", "keyword", "idx"])
+
+
 def global_dedup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole crawl cleaned as one batch, so each repost survives once overall."""
-    built = Crawl(spark, tables_dir).postings
-    clean = cleaning.clean_postings_large(built, [], ["run_id", "keyword", "idx"])
-    return cleaning.report_columns(clean)
+    return cleaning.report_columns(clean_whole_crawl(Crawl(spark, tables_dir).postings))
 
 
 def daily_clean_postings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from hirelens.operators import ranking
-from hirelens.plans import crawl, quality, reports, stages
+from hirelens.plans import crawl, market, quality, reports, stages
 
 
 def executed_plan(df) -> str:
@@ -48,3 +48,11 @@ def test_global_ranking_gathers_only_per_partition_counts(spark, tiny, monkeypat
     assert all("keys=[_part" in lines[i + 1] for i in gathered)
     assert any("rangepartitioning" in plan for plan in stored)
     assert not any("SinglePartition" in plan for plan in stored)
+
+
+def test_job_texts_parse_each_posting_page_once(spark, tiny, monkeypatch):
+    stored, keep = [], ranking._materialised
+    monkeypatch.setattr(ranking, "_materialised", lambda df: stored.append(planned(df)) or keep(df))
+    final = planned(market.job_texts(spark, tiny))
+    # One step reads search pages, the other posting pages with their running text.
+    assert sum(plan.count("MapInArrow") for plan in [*stored, final]) == 2
