@@ -26,7 +26,8 @@ def connected_components(members: DataFrame) -> DataFrame:
     the plan small and survives lost executors.
     """
     shared_dir(members.sparkSession)
-    edges = members.select("node", "group").distinct()
+    # Several steps below read these, and computing them can be expensive, as with parsed pages.
+    edges = members.select("node", "group").distinct().checkpoint()
     shared = edges.groupBy("group").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     linked = edges.join(shared.select("group"), "group", "left_semi").checkpoint()
     labels = linked.select("node").distinct().withColumn("label", F.col("node"))

@@ -43,6 +43,20 @@ def test_components_match_union_find(spark, seed):
     assert {r.node: r.component for r in got.collect()} == union_find(pairs)
 
 
+def test_components_compute_their_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def note(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    pairs = spark.createDataFrame([("a", "x"), ("b", "x"), ("b", "y"), ("c", "y"), ("d", "z")], "node string, group string")
+    got = connected_components(pairs.mapInArrow(note, pairs.schema)).collect()
+    assert sorted(map(tuple, got)) == [("a", "a"), ("b", "a"), ("c", "a"), ("d", "d")]
+    assert read.value == 5
+
+
 def test_repost_clusters_match_union_find(spark, tiny):
     built = crawl.build_postings(spark, tiny).where("job_id is not null").collect()
     pairs = [
