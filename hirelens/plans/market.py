@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hirelens import schemas
 from hirelens.functions import urls
-from hirelens.operators import cleaning, pages
+from hirelens.operators import pages
 from hirelens.plans.crawl import Crawl
 from hirelens.plans.discovery import undiscovered_postings
 from hirelens.plans.reports import clean_whole_crawl
@@ -34,11 +34,12 @@ def usable(captures: DataFrame, parse) -> DataFrame:
 def job_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every job of the whole crawl, each once, with its page's ``description`` as running text.
 
-    The text is read together with the posting's fields, so each page is parsed once.
+    The text is read together with the posting's fields, so each page is parsed once. Only fields that
+    name a job or tell reposts apart come along.
     """
     assembled = Crawl(spark, tables_dir, prose=True).assembled
-    jobs = clean_whole_crawl(assembled.select(*schemas.POSTING_COLUMNS, F.col("prose").alias("description")))
-    return jobs.select(*cleaning.report_columns(jobs).columns, "description")
+    fields = ["run_id", "keyword", "idx", "job_id", "link", *schemas.REPOST_KEY]
+    return clean_whole_crawl(assembled.select(*fields, F.col("prose").alias("description")))
 
 
 def asked_skills(text: Column, skills: Sequence[str]) -> Column:

@@ -1,5 +1,7 @@
 """The page reader on small hand-written pages (all markup made up for the tests)."""
 
+import pytest
+
 from hirelens.functions import markup
 
 CRIT = markup.CRITERIA_CLASS
@@ -83,3 +85,11 @@ def test_usual_pages_are_read_without_the_full_parser():
     rules = True, frozenset([CRIT]), frozenset([DESC])
     assert markup._read_plain(html, *rules) == markup._read_fully(html, *rules)
     assert markup._read_plain(html + "<P>", *rules) is None
+
+
+@pytest.mark.parametrize("odd", ["", "<P>"])
+def test_hrefs_can_be_left_out(odd):
+    html = page(f'<a href="/a">x</a><h1>Analyst</h1>{odd}')
+    full = markup.parse_page(html)
+    assert full["hrefs"] == ["/a"]
+    assert markup.parse_page(html, anchors=False) == full | {"hrefs": []}
