@@ -277,6 +277,9 @@ def upsert_posting_master(
 
 
 # -- resumable build -------------------------------------------------------------
+# New runs are split into at most this many chunks, since each chunk is a pass over the stored
+# pages. A stop then loses at most this fraction of the work.
+MOST_CHUNKS = 4
 PLAN_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.LongType()),
@@ -301,6 +304,8 @@ class ResumableBuild:
     lists runs whose chunk is complete. A chunk's output is replaced as a whole
     partition and counts only once its ledger rows are written, so output of
     an interrupted chunk is never read and is replaced when the chunk reruns.
+    A chunk has at least ``runs_per_chunk`` runs, and more where many runs are new,
+    so the number of passes over the pages does not grow with the crawl.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, root: str, runs_per_chunk: int):
@@ -326,14 +331,16 @@ class ResumableBuild:
         pending = (
             self.crawl.searches.select("run_id").distinct().join(plan, "run_id", "left_anti")
         )
-        if pending.isEmpty():
+        n_runs = pending.count()
+        if n_runs == 0:
             return
+        per_chunk = max(self.runs_per_chunk, -(-n_runs // MOST_CHUNKS))
         gen = int(plan.agg(F.coalesce(F.max("gen"), F.lit(0))).first()[0]) + 1
         ranked = rank_large_scopes(pending, [], [F.col("run_id")])
         chunked = ranked.select(
             "run_id",
             F.lit(gen).cast("long").alias("gen"),
-            F.floor((F.col("rank") - 1) / F.lit(self.runs_per_chunk)).cast("long").alias("chunk"),
+            F.floor((F.col("rank") - 1) / F.lit(per_chunk)).cast("long").alias("chunk"),
         )
         chunked.write.mode("append").parquet(f"{self.root}/plan")
         self._step(stop_after)

@@ -97,6 +97,14 @@ def test_resumable_build_survives_stops_at_every_step(spark, tiny, workdir):
     assert rows(store.resume_after_stop(spark, tiny, root, runs_per_chunk=10)) == expected
 
 
+def test_resumable_build_passes_over_the_pages_a_few_times_at_most(spark, tiny, workdir):
+    got = store.resume_after_stop(spark, tiny, workdir, runs_per_chunk=1)
+    plan = spark.read.parquet(f"{workdir}/plan")
+    assert plan.count() > store.MOST_CHUNKS
+    assert 1 < plan.select("gen", "chunk").distinct().count() <= store.MOST_CHUNKS
+    assert rows(got) == rows(crawl.build_postings(spark, tiny))
+
+
 def test_a_value_moved_to_a_null_column_is_noticed(spark):
     schema = "a string, b string"
     rows_of = lambda *r: spark.createDataFrame(list(r), schema)
