@@ -93,3 +93,9 @@ def test_hrefs_can_be_left_out(odd):
     full = markup.parse_page(html)
     assert full["hrefs"] == ["/a"]
     assert markup.parse_page(html, anchors=False) == full | {"hrefs": []}
+
+
+@pytest.mark.parametrize("piece", ["<script>", "<style>", "<!--", "<a b", '<a b="', "<a", "</", "<p><script>x"])
+def test_broken_pages_are_given_up_early(piece):
+    # Long pages of unclosed markup, made up for the test; looking for every end anew would take minutes.
+    assert markup._read_plain(piece * 100_000, True, frozenset([CRIT]), frozenset([DESC])) is None
